@@ -96,7 +96,9 @@ def place_filter(
 ) -> Column | None:
     """Conjunction of the two optional list filters; ``None`` when both are off.
 
-    A row with a null city or district matches no list that is on.
+    A row with a null city or district matches no list that is on (the
+    predicate is null there, and a filter drops it). The plain ``IN``
+    conjunction is what Parquet and JDBC scans accept as pushed filters.
     """
     preds = [
         p
@@ -111,4 +113,4 @@ def place_filter(
     out = preds[0]
     for p in preds[1:]:
         out = out & p
-    return F.coalesce(out, F.lit(False))
+    return out

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatreg.functions.requests import place_filter
-from flatreg.functions.sizing import broadcast_if_small
+from flatreg.functions.sizing import BROADCAST_ROW_LIMIT
 
 OWNER_KEY = "owner_national_id"
 USER_KEY = "user_national_id"
@@ -85,7 +85,7 @@ def heavy_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     """Keys with at least ``min_rows`` rows in ``df``, with their row counts.
 
     There are at most ``rows(df) / min_rows`` such keys, so the result is
-    small by construction; it is broadcast behind a size check all the same.
+    small by construction; callers still check its size before broadcasting.
     """
     return (
         df.filter(F.col(key).isNotNull())
@@ -112,11 +112,22 @@ def salted_join(
     """
     if not skew_rows:
         return left.join(right, key, "inner")
-    hot = heavy_keys(right, key, skew_rows).select(
-        key,
-        F.least(F.ceil(F.col("_rows") / F.lit(skew_rows)), F.lit(MAX_SALTS)).cast("int").alias("_salts"),
+    # At most rows(right) / skew_rows keys qualify; the list is fetched only
+    # when it is within the broadcast bound, else AQE's skew join takes over.
+    hot_rows = (
+        heavy_keys(right, key, skew_rows)
+        .select(
+            key,
+            F.least(F.ceil(F.col("_rows") / F.lit(skew_rows)), F.lit(MAX_SALTS)).cast("int").alias("_salts"),
+        )
+        .limit(BROADCAST_ROW_LIMIT + 1)
+        .collect()
     )
-    hot = broadcast_if_small(hot)
+    if not hot_rows or len(hot_rows) > BROADCAST_ROW_LIMIT:
+        return left.join(right, key, "inner")
+    spark = right.sparkSession
+    key_type = right.schema[key].dataType.simpleString()
+    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in hot_rows], f"{key} {key_type}, _salts int"))
     right_s = right.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
