@@ -183,3 +183,45 @@ def seed_owner_stores(
     )
     residents = upsert_into_store(spark, f"{store_dir}/residents", empty, batch)
     return owners.owner_assets(residents, dwellings, vehicles)
+
+
+def catalog_pair_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalogue pair: owner rows and dwellings placed there, vehicles of that model.
+
+    One row per (kind, parent, child) of the two catalogues, zeros included,
+    so unused pairs show up. Counts are aggregated per value before the
+    (broadcast, fixed-size) catalogue joins them.
+    """
+    places = place_pairs(read_table(spark, base_dir, specs.PLACES)).select(
+        F.col("city_name").alias("parent"), F.col("district").alias("child")
+    ).distinct()
+    models = model_pairs(read_table(spark, base_dir, specs.CAR_MODELS)).select(
+        F.col("brand").alias("parent"), F.col("model").alias("child")
+    ).distinct()
+
+    def counts(spec, parent, child, name):
+        return (
+            read_table(spark, base_dir, spec)
+            .groupBy(F.col(parent).alias("parent"), F.col(child).alias("child"))
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+
+    place_use = (
+        F.broadcast(places)
+        .join(counts(specs.RESIDENTS, "city", "district", "residents"), ["parent", "child"], "left")
+        .join(counts(specs.DWELLINGS, "city", "district", "dwellings"), ["parent", "child"], "left")
+        .select(F.lit("place").alias("kind"), "parent", "child", "residents", "dwellings", F.lit(0).cast("bigint").alias("vehicles"))
+    )
+    model_use = (
+        F.broadcast(models)
+        .join(counts(specs.VEHICLES, "brand", "model", "vehicles"), ["parent", "child"], "left")
+        .select(
+            F.lit("model").alias("kind"),
+            "parent",
+            "child",
+            F.lit(0).cast("bigint").alias("residents"),
+            F.lit(0).cast("bigint").alias("dwellings"),
+            "vehicles",
+        )
+    )
+    return place_use.unionByName(model_use).na.fill(0, ["residents", "dwellings", "vehicles"])
