@@ -31,9 +31,10 @@ OWNER_KEY = "owner_national_id"
 USER_KEY = "user_national_id"
 OWNER_PREFIX = "owner_"
 
-# An owner id is salted once its vehicles exceed this many rows; each salt
-# bucket then holds about this many vehicles of that id.
-DEFAULT_SKEW_ROWS = 20_000
+# An owner id is salted once its vehicles reach this many rows (about one
+# task's worth of join input); each salt bucket then holds about this many
+# vehicles of that id.
+DEFAULT_SKEW_ROWS = 100_000
 MAX_SALTS = 1024
 
 

@@ -106,13 +106,13 @@ def documents_delta_for_batch(spark: SparkSession, base_dir: str, b: int = DEFAU
     dwellings = read_table(spark, base_dir, specs.DWELLINGS)
     vehicles = read_table(spark, base_dir, specs.VEHICLES)
     changed = upsert.changed_by_batch(residents, upsert.accepted_rows(classified), b)
-    new_rows = changed.select(*upsert.ROW)
+    new_rows = changed.select(*upsert.ROW, F.lit("added").alias("change"))
     old_rows = changed.filter(F.col("change") == "updated").select(
-        *upsert.KEY, *[F.col(f"_old_{c}").alias(c) for c in upsert.VALUES]
+        *upsert.KEY, *[F.col(f"_old_{c}").alias(c) for c in upsert.VALUES], F.lit("removed").alias("change")
     )
-    added = owners.owner_assets(new_rows, dwellings, vehicles).withColumn("change", F.lit("added"))
-    removed = owners.owner_assets(old_rows, dwellings, vehicles).withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    # One join for both sides: the tag rides along as an extra owner column.
+    docs = owners.owner_assets(new_rows.unionByName(old_rows), dwellings, vehicles)
+    return docs.select(*specs.DOCUMENT_COLUMNS, F.col("owner_change").alias("change"))
 
 
 def refresh_documents_for_batch(spark: SparkSession, base_dir: str, b: int = DEFAULT_BATCH) -> DataFrame:

@@ -125,7 +125,7 @@ def test_request_outcomes_replay_order(spark):
         "write_mode string, batch_entries int, batch_bytes string",
     ).selectExpr("request_id", "cast(received_at as timestamp) received_at", "city_names", "district_names",
                  "write_mode", "batch_entries", "batch_bytes")
-    docs = spark.createDataFrame([], "request_id bigint")
+    docs = spark.createDataFrame([], "request_id bigint, _n bigint")
     got = {r.request_id: r.outcome for r in req.request_outcomes(requests, docs).collect()}
     assert got == {1: "written", 2: "skipped", 3: "failed", 4: "invalid", 5: "written"}
     assert sorted(r.request_id for r in req.final_index_requests(requests).collect()) == [1, 5]
