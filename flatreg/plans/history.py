@@ -1,10 +1,10 @@
 """Resident batch jobs: upsert, rejects, point-in-time state, changes and history.
 
-``upsert_resident_batches`` keeps the owner store as snapshots: each run
-applies every batch after the last applied one in a single aggregate, writes
-a new snapshot, and only then records its last batch in the ``_progress``
-table. A run that stops before the record is simply redone; applying a batch
-twice changes nothing.
+``upsert_resident_batches`` keeps the owner store as a base snapshot plus
+per-run deltas of accepted rows (see ``upsert_into_store``). A run applies
+every batch after the last recorded one and records it only when its folder
+is complete; a run that stops before the record is simply redone, and
+applying a batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from flatreg.sources.tables import read_path, read_table
 
 # The batch the point-in-time jobs look at when none is given: mid-way through the feed.
 DEFAULT_BATCH = 45
+# Deltas a keyed store keeps before it writes a new base snapshot.
+COMPACT_EVERY = 8
+PROGRESS_SCHEMA = "last_batch bigint, path string, kind string"
+DELTA_SCHEMA = "batch_id bigint, " + specs.RESIDENTS.ddl()
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -30,38 +34,60 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 
 def upsert_into_store(
-    spark: SparkSession, store_dir: str, residents: DataFrame, batches: DataFrame
+    spark: SparkSession,
+    store_dir: str,
+    residents: DataFrame,
+    batches: DataFrame,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Apply ``batches`` to the snapshot store at ``store_dir``; return the current rows.
+    """Apply ``batches`` to the store at ``store_dir``; return its current rows.
 
-    The store is created from ``residents`` when absent. Rejected rows of the
-    applied batches are quarantined under ``_quarantine/after=<last>``.
+    The store is a base snapshot plus one delta folder per run holding only
+    that run's accepted rows, so a daily run writes the size of its batch,
+    not of the store. Reading merges base and deltas in one aggregate per key
+    (the highest batch wins). After ``compact_every`` deltas the merged state
+    is written as the new base. The ``_progress`` table records each folder
+    after it is complete; a run that stopped before its record is redone.
+
+    The store is created from ``residents`` when absent. Rejected rows of
+    each run are quarantined under ``_quarantine/after=<last batch>``.
     """
     progress_path = f"{store_dir}/_progress"
     if not path_exists(spark, progress_path):
         first = f"{store_dir}/snapshots/batch=0"
-        residents.write.mode("overwrite").parquet(first)
-        spark.createDataFrame([(0, first)], "last_batch bigint, path string").write.mode("append").parquet(
-            progress_path
-        )
-    # The progress table holds one small row per run.
-    last = spark.read.parquet(progress_path).orderBy(F.col("last_batch").desc()).first()
-    current = read_path(spark, last.path, specs.RESIDENTS)
-    pending = batches.filter(F.col("batch_id") > last.last_batch)
+        residents.select(*specs.RESIDENTS.columns).write.mode("overwrite").parquet(first)
+        _record(spark, progress_path, 0, first, "snapshot")
+    # One small row per run; read on the driver to pick the folders.
+    log = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()
+    base = max((r for r in log if r.kind == "snapshot"), key=lambda r: r.last_batch)
+    deltas = [r.path for r in sorted(log, key=lambda r: r.last_batch) if r.kind == "delta" and r.last_batch > base.last_batch]
+    last = max(r.last_batch for r in log)
+    pending = batches.filter(F.col("batch_id") > last)
     top = pending.agg(F.max("batch_id")).first()[0]
-    if top is None:
-        return current
-    classified = upsert.classify_batches(pending)
-    classified.write.mode("overwrite").parquet(f"{store_dir}/_work/after={top}")
-    classified = spark.read.parquet(f"{store_dir}/_work/after={top}")
-    upsert.rejected_rows(classified).write.mode("overwrite").parquet(f"{store_dir}/_quarantine/after={top}")
-    state = upsert.apply_batches(current, upsert.accepted_rows(classified))
-    path = f"{store_dir}/snapshots/batch={top}"
-    state.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(int(top), path)], "last_batch bigint, path string").write.mode("append").parquet(
-        progress_path
-    )
-    return read_path(spark, path, specs.RESIDENTS)
+    if top is not None:
+        work = f"{store_dir}/_work/after={top}"
+        upsert.classify_batches(pending).write.mode("overwrite").parquet(work)
+        classified = spark.read.parquet(work)
+        upsert.rejected_rows(classified).write.mode("overwrite").parquet(f"{store_dir}/_quarantine/after={top}")
+        delta = f"{store_dir}/deltas/after={top}"
+        upsert.accepted_rows(classified).write.mode("overwrite").parquet(delta)
+        _record(spark, progress_path, int(top), delta, "delta")
+        deltas.append(delta)
+        last = int(top)
+    current = read_path(spark, base.path, specs.RESIDENTS)
+    if deltas:
+        accepted = spark.read.schema(DELTA_SCHEMA).parquet(*deltas)
+        current = upsert.apply_batches(current, accepted)
+    if len(deltas) >= compact_every:
+        snapshot = f"{store_dir}/snapshots/batch={last}"
+        current.write.mode("overwrite").parquet(snapshot)
+        _record(spark, progress_path, last, snapshot, "snapshot")
+        current = read_path(spark, snapshot, specs.RESIDENTS)
+    return current
+
+
+def _record(spark: SparkSession, progress_path: str, last_batch: int, path: str, kind: str) -> None:
+    spark.createDataFrame([(last_batch, path, kind)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
 
 
 def upsert_resident_batches(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:

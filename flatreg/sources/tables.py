@@ -91,7 +91,7 @@ def read_jdbc(
 
 
 def read_keyed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a keyed store written by ``sinks.keyed.write_keyed``.
+    """Read a keyed store written by ``sinks.tables.write_keyed``.
 
     The store is Parquet partitioned by the spec's leading key columns (the
     partition key). The declared schema keeps text partition values such as

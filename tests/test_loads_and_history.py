@@ -122,4 +122,7 @@ def test_store_resumes_after_last_batch(spark):
     again = history.upsert_into_store(spark, store, _residents(spark), batches)
     assert sorted(full.collect()) == sorted(again.collect())
     assert full.count() == 2
+    assert spark.read.parquet(f"{store}/deltas/after=4").count() == 2
+    compacted = history.upsert_into_store(spark, store, _residents(spark), batches, compact_every=1)
+    assert sorted(compacted.collect()) == sorted(full.collect())
     assert read_path(spark, f"{store}/snapshots/batch=4", specs.RESIDENTS).count() == 2
