@@ -76,6 +76,22 @@ def valid_request_col(
     return F.coalesce(mode_ok & entries_ok & bytes_ok, F.lit(False))
 
 
+def bytes_col(batch_bytes: str = "batch_bytes") -> Column:
+    """Byte cap of a valid request as a number; the default cap when null."""
+    text = F.lower(F.trim(F.coalesce(F.col(batch_bytes), F.lit(DEFAULT_BATCH_BYTES))))
+    digits = F.regexp_extract(text, r"^\s*([0-9]+)", 1).cast("long")
+    unit = F.regexp_extract(text, r"(b|kb|mb|gb)\s*$", 1)
+    scale = F.when(unit == "kb", F.lit(1024)).when(unit == "mb", F.lit(1024**2)).when(
+        unit == "gb", F.lit(1024**3)
+    ).otherwise(F.lit(1))
+    return digits * scale
+
+
+def entries_col(batch_entries: str = "batch_entries") -> Column:
+    """Document cap of a request; the default cap when null."""
+    return F.coalesce(F.col(batch_entries), F.lit(DEFAULT_BATCH_ENTRIES))
+
+
 def mode_col(write_mode: str = "write_mode") -> Column:
     """Lower-case save mode, overwrite when null."""
     return F.coalesce(F.lower(F.col(write_mode)), F.lit(DEFAULT_MODE))

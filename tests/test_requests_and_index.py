@@ -129,3 +129,27 @@ def test_request_outcomes_replay_order(spark):
     got = {r.request_id: r.outcome for r in req.request_outcomes(requests, docs).collect()}
     assert got == {1: "written", 2: "skipped", 3: "failed", 4: "invalid", 5: "written"}
     assert sorted(r.request_id for r in req.final_index_requests(requests).collect()) == [1, 5]
+
+
+def test_bulk_batches_per_group_caps(spark):
+    # Made-up documents of two requests with different caps.
+    rows = [(r, i, "y" * (i % 50), 2 if r == 1 else 1000, 10**6 if r == 1 else 60) for r in (1, 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "request_id bigint, k bigint, body string, e bigint, c bigint")
+    batched = bulk_batches(docs, ["k"], "e", "c", num_shards=3, group=["request_id"])
+    got = batched.select("request_id", "_shard", "k", "_bytes", "_batch").collect()
+    assert len(got) == 80
+    for rid, entries, cap in ((1, 2, 10**6), (2, 1000, 60)):
+        mine = sorted((r._shard, r.k, r._bytes) for r in got if r.request_id == rid)
+        want = _pack_brute(mine, entries, cap)
+        assert {r.k: (r._shard, r._batch) for r in got if r.request_id == rid} == want
+    sizes = {r.request_id: r for r in batch_summary(batched, ["request_id"]).collect()}
+    assert set(sizes) == {1, 2}
+
+
+def test_bytes_col_matches_parse_bytes(spark):
+    from flatreg.functions.requests import bytes_col
+
+    texts = ["1mb", "1MB", "1 mb", " 512kb ", "1b", "2gb", None]
+    df = spark.createDataFrame([(t,) for t in texts], "batch_bytes string")
+    got = [r[0] for r in df.select(bytes_col()).collect()]
+    assert got == [parse_bytes(t) for t in texts]
