@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatreg.functions.sizing import broadcast_if_small
 from flatreg.sources.catalogs import flatten_catalog
 
 # Word lists for stand-in names and addresses (made up for generated data).
@@ -59,7 +60,7 @@ def pick_from_catalog(
 
     Parents are ordered by code point and numbered; each row hashes to a
     parent number and then to a position in that parent's list. The numbered
-    catalogue is broadcast (it is fixed in size).
+    catalogue is broadcast when its row count is within the broadcast bound.
     """
     numbered = (
         flatten_catalog(
@@ -78,12 +79,12 @@ def pick_from_catalog(
     if n_parents == 0:
         raise ValueError("catalogue has no parent with children")
     with_parent = draws.withColumn("_p", pick_below(seed, f"{tag}:parent", n_parents, id_col).cast("int"))
-    with_parent = with_parent.join(F.broadcast(parents), "_p")
+    with_parent = with_parent.join(broadcast_if_small(parents), "_p")
     with_child = with_parent.withColumn(
         "_c", pick_below(seed, f"{tag}:child", F.col("_cn"), id_col).cast("int")
     )
     return (
-        with_child.join(F.broadcast(numbered.drop("_cn")), ["_p", "_c"])
+        with_child.join(broadcast_if_small(numbered.drop("_cn")), ["_p", "_c"])
         .withColumnRenamed("_parent", out_parent)
         .withColumnRenamed("_child", out_child)
         .drop("_p", "_c", "_cn")

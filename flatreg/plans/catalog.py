@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatreg import specs
+from flatreg.functions.sizing import broadcast_if_small
 from flatreg.operators import generate, owners
 from flatreg.session import new_work_dir
 from flatreg.sinks.tables import load_validated
@@ -42,10 +43,11 @@ def unknown_pairs(
 
     ``pairs`` holds the catalogue's (parent, child) pairs under the same names.
     Values are counted first, so the catalogue check runs once per distinct
-    value; the catalogue is fixed in size and broadcast.
+    value; the catalogue side is broadcast when its row count is within the
+    broadcast bound, else the anti join shuffles.
     """
     counts = df.groupBy(parent, child).agg(F.count(F.lit(1)).alias("rows"))
-    known = F.broadcast(pairs.select(parent, child).distinct())
+    known = broadcast_if_small(pairs.select(parent, child).distinct())
     unknown = counts.join(known, [parent, child], "left_anti")
     if source is not None:
         unknown = unknown.select(F.lit(source).alias("source"), "*")
@@ -75,7 +77,7 @@ def unknown_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return (
         unknown.withColumn("_nc", _trim_lower("city"))
         .withColumn("_nd", _trim_lower("district"))
-        .join(F.broadcast(canonical), ["_nc", "_nd"], "left")
+        .join(broadcast_if_small(canonical), ["_nc", "_nd"], "left")
         .select(
             "source",
             "city",
@@ -207,13 +209,13 @@ def catalog_pair_usage(spark: SparkSession, base_dir: str) -> DataFrame:
         )
 
     place_use = (
-        F.broadcast(places)
+        broadcast_if_small(places)
         .join(counts(specs.RESIDENTS, "city", "district", "residents"), ["parent", "child"], "left")
         .join(counts(specs.DWELLINGS, "city", "district", "dwellings"), ["parent", "child"], "left")
         .select(F.lit("place").alias("kind"), "parent", "child", "residents", "dwellings", F.lit(0).cast("bigint").alias("vehicles"))
     )
     model_use = (
-        F.broadcast(models)
+        broadcast_if_small(models)
         .join(counts(specs.VEHICLES, "brand", "model", "vehicles"), ["parent", "child"], "left")
         .select(
             F.lit("model").alias("kind"),
