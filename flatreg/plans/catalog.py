@@ -192,7 +192,7 @@ def catalog_pair_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
     One row per (kind, parent, child) of the two catalogues, zeros included,
     so unused pairs show up. Counts are aggregated per value before the
-    (broadcast, fixed-size) catalogue joins them.
+    catalogue (broadcast when within the size check) joins them.
     """
     places = place_pairs(read_table(spark, base_dir, specs.PLACES)).select(
         F.col("city_name").alias("parent"), F.col("district").alias("child")

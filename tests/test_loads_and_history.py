@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flatreg import specs
 from flatreg.operators import intake, upsert
 from flatreg.plans import history
+from flatreg.sinks import tables as sink_tables
 from flatreg.sinks.tables import load_validated
 from flatreg.sources.tables import read_path
 
@@ -68,6 +69,38 @@ def test_load_twice_adds_nothing(spark):
     assert quarantined.filter(F.col("intake_id") == 5).count() == 1
 
 
+def test_jdbc_load_checks_before_sending(spark, monkeypatch):
+    # No database runs here: the JDBC read returns the loaded vehicles and the
+    # JDBC write records what would be sent.
+    sent = []
+    monkeypatch.setattr(sink_tables, "read_jdbc", lambda spark_, spec, url, table, **kw: _vehicles(spark))
+    monkeypatch.setattr(sink_tables, "write_jdbc", lambda df, spec, url, table, **kw: sent.append((df, kw)))
+    work = tempfile.mkdtemp(prefix="run-")
+    sink_tables.load_validated_jdbc(
+        spark, _intake(spark), specs.VEHICLES, "jdbc:none", ["licence_plate"], "plate", work, num_partitions=4
+    )
+    (df, kw), = sent
+    assert df.columns == specs.VEHICLES.columns
+    assert sorted(r.licence_plate for r in df.collect()) == [" 34 ABC 2", "34 ABC 2"]
+    assert kw["num_partitions"] == 4
+    assert spark.read.parquet(f"{work}/quarantine").select("intake_id").distinct().count() == 4
+
+
+def test_jdbc_load_into_new_table_checks_feed_alone(spark, monkeypatch):
+    sent = []
+
+    def no_read(*args, **kw):
+        raise AssertionError("a new table is not read")
+
+    monkeypatch.setattr(sink_tables, "read_jdbc", no_read)
+    monkeypatch.setattr(sink_tables, "write_jdbc", lambda df, spec, url, table, **kw: sent.append(df))
+    work = tempfile.mkdtemp(prefix="run-")
+    sink_tables.load_validated_jdbc(
+        spark, _intake(spark), specs.VEHICLES, "jdbc:none", ["licence_plate"], "plate", work, table_exists=False
+    )
+    assert sorted(r.licence_plate for r in sent[0].collect()) == [" 34 ABC 2", "34 ABC 1", "34 ABC 2"]
+
+
 def _batches(spark):
     rows = [
         (1, T0, "c", "d", 1, "one", "00001", "a"),
