@@ -13,8 +13,9 @@ the first join's hash partitioning for the second.
 Skew: one owner id (a fleet company) may hold a large share of all vehicles,
 and its documents grow as rows x dwellings x vehicles. AQE splits skewed
 partitions only by input bytes, not by the product, so hot ids are detected
-up front with a cheap aggregate and their vehicles are salted over several
-tasks, with the owner side of those ids replicated once per salt.
+up front from per-id counts (owner rows x dwellings x vehicles) and their
+vehicles are salted over as many tasks as their documents need, with the
+owner side of those ids replicated once per salt.
 """
 
 from __future__ import annotations
@@ -26,16 +27,16 @@ from pyspark.sql import functions as F
 
 from flatreg.functions.requests import place_filter
 from flatreg.functions.sizing import BROADCAST_ROW_LIMIT
+from flatreg.session import new_work_dir
 
 OWNER_KEY = "owner_national_id"
 USER_KEY = "user_national_id"
 OWNER_PREFIX = "owner_"
 
-# An owner id is salted once its vehicles reach this many rows (about one
-# task's worth of join input); each salt bucket then holds about this many
-# vehicles of that id.
+# An owner id is salted once its documents reach this many rows (about one
+# task's worth of join output); each salt's task then makes about this many
+# documents of that id.
 DEFAULT_SKEW_ROWS = 100_000
-MAX_SALTS = 1024
 
 
 def owner_view(
@@ -82,17 +83,27 @@ def owners_with_dwellings(owners: DataFrame, dwellings: DataFrame, key: str = OW
     return owners.join(dwellings, key, "inner")
 
 
-def heavy_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys with at least ``min_rows`` rows in ``df``, with their row counts.
+def key_counts(df: DataFrame, key: str, name: str = "_rows") -> DataFrame:
+    """Rows per non-null key of ``df`` (a partial aggregate before the shuffle)."""
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
-    There are at most ``rows(df) / min_rows`` such keys, so the result is
-    small by construction; callers still check its size before broadcasting.
+
+def hot_keys(left_counts: DataFrame, right: DataFrame, key: str, skew_rows: int) -> DataFrame:
+    """Keys whose join output reaches ``skew_rows`` rows, with the salts each needs.
+
+    ``left_counts`` holds (key, ``_l``): the left rows per key. A key's output
+    is ``_l`` times its right rows ``_r``; it gets ``ceil(output / skew_rows)``
+    salts, but never more than ``_r`` (a salt holds at least one right row).
+    Both count tables come out of aggregates partitioned by the key, so their
+    join needs no further shuffle.
     """
+    right_counts = key_counts(right, key, "_r")
+    out = F.col("_l") * F.col("_r")
     return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= min_rows)
+        left_counts.join(right_counts, key)
+        .filter(out >= F.lit(skew_rows))
+        .select(key, F.least(F.ceil(out / F.lit(skew_rows)), F.col("_r")).cast("int").alias("_salts"))
+        .filter(F.col("_salts") >= 2)
     )
 
 
@@ -102,33 +113,38 @@ def salted_join(
     key: str,
     spread_by: Sequence[str],
     skew_rows: int | None = DEFAULT_SKEW_ROWS,
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads hot keys of ``right`` over many tasks.
-
-    Keys with at least ``skew_rows`` rows in ``right`` get
-    ``ceil(rows / skew_rows)`` salts: their right rows go to a salt picked by a
-    hash of ``spread_by`` and their left rows are replicated once per salt.
-    Every (left, right) pair still meets exactly once. Output columns: the key,
-    then left's other columns, then right's.
+    """Inner equi-join on ``key`` that spreads hot keys over many tasks.
+
+    A key is hot when its output (left rows x right rows) reaches
+    ``skew_rows``; it gets about output / ``skew_rows`` salts, so each salt's
+    task makes about ``skew_rows`` rows whatever the key's size. Its right rows
+    go to a salt picked by a hash of ``spread_by`` and its left rows are
+    replicated once per salt; every (left, right) pair still meets exactly
+    once. ``left_counts`` (key, ``_l``) may be given when the left rows per key
+    are cheaper to derive than to count (e.g. from the inputs of a join).
+    Output columns: the key, then left's other columns, then right's.
+
+    The hot-key list is broadcast when it is within the broadcast bound;
+    beyond it the list is staged to a work table and joined by shuffle.
     """
     if not skew_rows:
         return left.join(right, key, "inner")
-    # At most rows(right) / skew_rows keys qualify; the list is fetched only
-    # when it is within the broadcast bound, else AQE's skew join takes over.
-    hot_rows = (
-        heavy_keys(right, key, skew_rows)
-        .select(
-            key,
-            F.least(F.ceil(F.col("_rows") / F.lit(skew_rows)), F.lit(MAX_SALTS)).cast("int").alias("_salts"),
-        )
-        .limit(BROADCAST_ROW_LIMIT + 1)
-        .collect()
-    )
-    if not hot_rows or len(hot_rows) > BROADCAST_ROW_LIMIT:
+    if left_counts is None:
+        left_counts = key_counts(left, key, "_l")
+    hot_df = hot_keys(left_counts, right, key, skew_rows)
+    hot_rows = hot_df.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if not hot_rows:
         return left.join(right, key, "inner")
     spark = right.sparkSession
-    key_type = right.schema[key].dataType.simpleString()
-    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in hot_rows], f"{key} {key_type}, _salts int"))
+    if len(hot_rows) > BROADCAST_ROW_LIMIT:
+        path = new_work_dir(spark, "hot-keys")
+        hot_df.write.parquet(path)
+        hot = spark.read.schema(hot_df.schema).parquet(path)
+    else:
+        key_type = right.schema[key].dataType.simpleString()
+        hot = F.broadcast(spark.createDataFrame([tuple(r) for r in hot_rows], f"{key} {key_type}, _salts int"))
     right_s = right.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
@@ -163,5 +179,10 @@ def owner_assets(
     """
     owners = owner_view(filter_owners(residents, city_names, district_names))
     with_dwellings = owners_with_dwellings(owners, dwellings)
-    docs = salted_join(with_dwellings, vehicles, OWNER_KEY, ["licence_plate"], skew_rows)
-    return docs
+    # Rows per id of the first join, from per-id counts of its two inputs.
+    left_counts = (
+        key_counts(owners, OWNER_KEY, "_o")
+        .join(key_counts(dwellings, OWNER_KEY, "_d"), OWNER_KEY)
+        .select(OWNER_KEY, (F.col("_o") * F.col("_d")).alias("_l"))
+    )
+    return salted_join(with_dwellings, vehicles, OWNER_KEY, ["licence_plate"], skew_rows, left_counts)

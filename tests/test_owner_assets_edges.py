@@ -114,3 +114,38 @@ def test_size_is_sum_of_products(tables):
     v = {r[0]: r[1] for r in vehicles.groupBy("owner_national_id").count().collect()}
     want = sum(d.get(r.user_national_id, 0) * v.get(r.user_national_id, 0) for r in residents.collect())
     assert docs == want
+
+
+def _product_skew(spark):
+    # Key 1 has 30 left rows and 40 right rows: neither side is large, but its
+    # output (1200 rows) is. Key 2 is small; key None never joins.
+    left = spark.createDataFrame(
+        [(1, f"l{i}") for i in range(30)] + [(2, "l"), (None, "ln")], "k bigint, lv string"
+    )
+    right = spark.createDataFrame(
+        [(1, f"r{i}") for i in range(40)] + [(1, "r0"), (2, "r"), (None, "rn")], "k bigint, rv string"
+    )
+    return left, right
+
+
+def test_key_hot_by_its_product_is_salted(spark):
+    left, right = _product_skew(spark)
+    hot = owners.hot_keys(owners.key_counts(left, "k", "_l"), right, "k", 100)
+    # 30 x 41 = 1230 rows -> 13 salts, within the key's 41 right rows.
+    assert [tuple(r) for r in hot.collect()] == [(1, 13)]
+    base = sorted(left.join(right, "k").collect())
+    assert sorted(owners.salted_join(left, right, "k", ["rv"], 100).collect()) == base
+
+
+def test_salts_never_exceed_right_rows(spark):
+    left, right = _product_skew(spark)
+    hot = owners.hot_keys(owners.key_counts(left, "k", "_l"), right, "k", 1)
+    assert dict(tuple(r) for r in hot.collect()) == {1: 41}
+
+
+def test_hot_keys_beyond_the_broadcast_bound_are_staged(spark, monkeypatch):
+    left, right = _product_skew(spark)
+    monkeypatch.setattr(owners, "BROADCAST_ROW_LIMIT", 0)
+    joined = owners.salted_join(left, right, "k", ["rv"], 100)
+    assert "hot-keys-" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(joined.collect()) == sorted(left.join(right, "k").collect())
