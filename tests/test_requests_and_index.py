@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 from flatreg import specs
 from flatreg.functions.requests import check_request, parse_bytes, split_values
 from flatreg.operators import requests as req
-from flatreg.sinks.index import batch_summary, bulk_batches, read_index, write_index
+from flatreg.sinks.index import batch_summary, bulk_batches, document_order, read_index, write_index
 
 
 def test_split_values_is_exact():
@@ -92,7 +92,11 @@ def test_bulk_batches_are_greedy_and_capped(spark, entries, cap):
     batched = bulk_batches(docs, ["k"], entries, cap, num_shards=4)
     rows = batched.select("_shard", "k", "_bytes", "_batch").collect()
     assert len(rows) == 200
-    ordered = sorted((r._shard, r.k, r._bytes) for r in rows)
+    order = {
+        r.k: (r.o1, r.o2)
+        for r in docs.select("k", *[c.alias(f"o{i}") for i, c in enumerate(document_order(["k"]), 1)]).collect()
+    }
+    ordered = [(r._shard, r.k, r._bytes) for r in sorted(rows, key=lambda r: (r._shard, *order[r.k]))]
     want = _pack_brute(ordered, entries, cap)
     assert {r.k: (r._shard, r._batch) for r in rows} == want
     for s in batch_summary(batched).collect():
@@ -138,8 +142,15 @@ def test_bulk_batches_per_group_caps(spark):
     batched = bulk_batches(docs, ["k"], "e", "c", num_shards=3, group=["request_id"])
     got = batched.select("request_id", "_shard", "k", "_bytes", "_batch").collect()
     assert len(got) == 80
+    order = {
+        r.k: (r.o1, r.o2)
+        for r in docs.select("k", *[c.alias(f"o{i}") for i, c in enumerate(document_order(["k"]), 1)]).collect()
+    }
     for rid, entries, cap in ((1, 2, 10**6), (2, 1000, 60)):
-        mine = sorted((r._shard, r.k, r._bytes) for r in got if r.request_id == rid)
+        mine = [
+            (r._shard, r.k, r._bytes)
+            for r in sorted((r for r in got if r.request_id == rid), key=lambda r: (r._shard, *order[r.k]))
+        ]
         want = _pack_brute(mine, entries, cap)
         assert {r.k: (r._shard, r._batch) for r in got if r.request_id == rid} == want
     sizes = {r.request_id: r for r in batch_summary(batched, ["request_id"]).collect()}
