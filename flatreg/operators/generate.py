@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatreg.functions.sizing import broadcast_if_small
+from flatreg.functions.sizing import BROADCAST_ROW_LIMIT
 from flatreg.sources.catalogs import flatten_catalog
 
 # Word lists for stand-in names and addresses (made up for generated data).
@@ -62,9 +62,11 @@ def pick_from_catalog(
     parent number and then to a position in that parent's list. The numbered
     catalogue is broadcast when its row count is within the broadcast bound.
     """
+    # Only parents with children are numbered, so draws below the parent
+    # count land on a parent that has a child to draw.
     numbered = (
         flatten_catalog(
-            catalog,
+            catalog.filter(F.size(children) > 0),
             parent,
             children,
             parent_position="_p",
@@ -74,17 +76,24 @@ def pick_from_catalog(
         )
         .select("_p", F.col(parent).alias("_parent"), "_c", "_child", "_cn")
     )
-    parents = numbered.select("_p", "_cn").distinct()
-    n_parents = catalog.filter(F.size(children) > 0).count()
-    if n_parents == 0:
+    # One job fetches the numbered catalogue when it is within the broadcast
+    # bound; the parent count and both lookups then come from those rows.
+    rows = numbered.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if not rows:
         raise ValueError("catalogue has no parent with children")
+    if len(rows) <= BROADCAST_ROW_LIMIT:
+        numbered = F.broadcast(draws.sparkSession.createDataFrame(rows, numbered.schema))
+        n_parents = len({r._p for r in rows})
+    else:
+        n_parents = numbered.select("_p").distinct().count()
+    parents = numbered.select("_p", "_cn").distinct()
     with_parent = draws.withColumn("_p", pick_below(seed, f"{tag}:parent", n_parents, id_col).cast("int"))
-    with_parent = with_parent.join(broadcast_if_small(parents), "_p")
+    with_parent = with_parent.join(parents, "_p")
     with_child = with_parent.withColumn(
         "_c", pick_below(seed, f"{tag}:child", F.col("_cn"), id_col).cast("int")
     )
     return (
-        with_child.join(broadcast_if_small(numbered.drop("_cn")), ["_p", "_c"])
+        with_child.join(numbered.drop("_cn"), ["_p", "_c"])
         .withColumnRenamed("_parent", out_parent)
         .withColumnRenamed("_child", out_child)
         .drop("_p", "_c", "_cn")

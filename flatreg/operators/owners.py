@@ -83,25 +83,35 @@ def owners_with_dwellings(owners: DataFrame, dwellings: DataFrame, key: str = OW
     return owners.join(dwellings, key, "inner")
 
 
-def key_counts(df: DataFrame, key: str, name: str = "_rows") -> DataFrame:
-    """Rows per non-null key of ``df`` (a partial aggregate before the shuffle)."""
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+def key_counts(key: str, **tables: DataFrame) -> DataFrame:
+    """Rows per non-null key in each of ``tables``, in one aggregate: (key, one column per name).
+
+    The key columns of all tables are unioned with a tag and counted in a
+    single group-by, so the shuffle carries one partial count row per key and
+    task, whatever the number of tables. A key missing from a table counts 0.
+    """
+    parts = [
+        df.select(F.col(key), F.lit(i).alias("_t")).filter(F.col(key).isNotNull())
+        for i, df in enumerate(tables.values())
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy(key).agg(
+        *[F.count(F.when(F.col("_t") == i, 1)).alias(name) for i, name in enumerate(tables)]
+    )
 
 
-def hot_keys(left_counts: DataFrame, right: DataFrame, key: str, skew_rows: int) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, skew_rows: int) -> DataFrame:
     """Keys whose join output reaches ``skew_rows`` rows, with the salts each needs.
 
-    ``left_counts`` holds (key, ``_l``): the left rows per key. A key's output
-    is ``_l`` times its right rows ``_r``; it gets ``ceil(output / skew_rows)``
-    salts, but never more than ``_r`` (a salt holds at least one right row).
-    Both count tables come out of aggregates partitioned by the key, so their
-    join needs no further shuffle.
+    ``counts`` holds (key, ``_l``, ``_r``): left and right rows per key. A
+    key's output is ``_l * _r``; it gets ``ceil(output / skew_rows)`` salts,
+    but never more than ``_r`` (a salt holds at least one right row).
     """
-    right_counts = key_counts(right, key, "_r")
     out = F.col("_l") * F.col("_r")
     return (
-        left_counts.join(right_counts, key)
-        .filter(out >= F.lit(skew_rows))
+        counts.filter(out >= F.lit(skew_rows))
         .select(key, F.least(F.ceil(out / F.lit(skew_rows)), F.col("_r")).cast("int").alias("_salts"))
         .filter(F.col("_salts") >= 2)
     )
@@ -113,7 +123,7 @@ def salted_join(
     key: str,
     spread_by: Sequence[str],
     skew_rows: int | None = DEFAULT_SKEW_ROWS,
-    left_counts: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that spreads hot keys over many tasks.
 
@@ -122,8 +132,8 @@ def salted_join(
     task makes about ``skew_rows`` rows whatever the key's size. Its right rows
     go to a salt picked by a hash of ``spread_by`` and its left rows are
     replicated once per salt; every (left, right) pair still meets exactly
-    once. ``left_counts`` (key, ``_l``) may be given when the left rows per key
-    are cheaper to derive than to count (e.g. from the inputs of a join).
+    once. ``counts`` (key, ``_l``, ``_r``) may be given when the left rows per
+    key are cheaper to derive than to count (e.g. from the inputs of a join).
     Output columns: the key, then left's other columns, then right's.
 
     The hot-key list is broadcast when it is within the broadcast bound;
@@ -131,9 +141,9 @@ def salted_join(
     """
     if not skew_rows:
         return left.join(right, key, "inner")
-    if left_counts is None:
-        left_counts = key_counts(left, key, "_l")
-    hot_df = hot_keys(left_counts, right, key, skew_rows)
+    if counts is None:
+        counts = key_counts(key, _l=left, _r=right)
+    hot_df = hot_keys(counts, key, skew_rows)
     hot_rows = hot_df.limit(BROADCAST_ROW_LIMIT + 1).collect()
     if not hot_rows:
         return left.join(right, key, "inner")
@@ -179,10 +189,9 @@ def owner_assets(
     """
     owners = owner_view(filter_owners(residents, city_names, district_names))
     with_dwellings = owners_with_dwellings(owners, dwellings)
-    # Rows per id of the first join, from per-id counts of its two inputs.
-    left_counts = (
-        key_counts(owners, OWNER_KEY, "_o")
-        .join(key_counts(dwellings, OWNER_KEY, "_d"), OWNER_KEY)
-        .select(OWNER_KEY, (F.col("_o") * F.col("_d")).alias("_l"))
+    # Rows per id of the first join (owner rows x dwellings) and vehicles per
+    # id, all from one aggregate over the three key columns.
+    counts = key_counts(OWNER_KEY, _o=owners, _d=dwellings, _r=vehicles).select(
+        OWNER_KEY, (F.col("_o") * F.col("_d")).alias("_l"), "_r"
     )
-    return salted_join(with_dwellings, vehicles, OWNER_KEY, ["licence_plate"], skew_rows, left_counts)
+    return salted_join(with_dwellings, vehicles, OWNER_KEY, ["licence_plate"], skew_rows, counts)

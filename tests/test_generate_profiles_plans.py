@@ -107,3 +107,15 @@ def test_unknown_places_resemble_catalogue(spark, sf_dir):
     for r in rows:
         if r.canonical_city is not None:
             assert r.canonical_city == r.city.strip().lower()
+
+
+def test_parents_without_children_are_never_drawn(spark):
+    # A made-up catalogue whose first parent (in code point order) has no children.
+    catalog = spark.createDataFrame(
+        [("a", []), ("b", ["b1", "b2"]), ("c", ["c1"])], "city_name string, districts array<string>"
+    )
+    got = generate.pick_places(spark, catalog, 3000, seed=5).groupBy("city").count().collect()
+    counts = {r.city: r["count"] for r in got}
+    assert set(counts) == {"b", "c"}
+    assert sum(counts.values()) == 3000
+    assert abs(counts["b"] - counts["c"]) < 300

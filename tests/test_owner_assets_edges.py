@@ -130,7 +130,7 @@ def _product_skew(spark):
 
 def test_key_hot_by_its_product_is_salted(spark):
     left, right = _product_skew(spark)
-    hot = owners.hot_keys(owners.key_counts(left, "k", "_l"), right, "k", 100)
+    hot = owners.hot_keys(owners.key_counts("k", _l=left, _r=right), "k", 100)
     # 30 x 41 = 1230 rows -> 13 salts, within the key's 41 right rows.
     assert [tuple(r) for r in hot.collect()] == [(1, 13)]
     base = sorted(left.join(right, "k").collect())
@@ -139,7 +139,7 @@ def test_key_hot_by_its_product_is_salted(spark):
 
 def test_salts_never_exceed_right_rows(spark):
     left, right = _product_skew(spark)
-    hot = owners.hot_keys(owners.key_counts(left, "k", "_l"), right, "k", 1)
+    hot = owners.hot_keys(owners.key_counts("k", _l=left, _r=right), "k", 1)
     assert dict(tuple(r) for r in hot.collect()) == {1: 41}
 
 
