@@ -14,10 +14,9 @@ from flatreg import specs
 from flatreg.functions.sizing import broadcast_if_small
 from flatreg.operators import generate, owners
 from flatreg.session import new_work_dir
-from flatreg.sinks.tables import load_validated
-from flatreg.plans.history import upsert_into_store
+from flatreg.sinks.tables import load_validated, upsert_keyed
 from flatreg.sources.catalogs import model_pairs, place_pairs
-from flatreg.sources.tables import read_table
+from flatreg.sources.tables import read_keyed, read_table
 
 SEED = 42
 
@@ -151,7 +150,8 @@ def seed_owner_stores(
     """Generate stand-in stores and load them: vehicles, then dwellings, then residents.
 
     Vehicles and dwellings go through the validated append (so key and column
-    rules are checked before the load); residents go through the keyed upsert.
+    rules are checked before the load); residents are upserted into the
+    keyed store, partitioned by place.
     Returns the unfiltered documents over the seeded stores.
     """
     store_dir = store_dir or new_work_dir(spark, "seeded-stores")
@@ -178,12 +178,9 @@ def seed_owner_stores(
         "key",
         f"{store_dir}/_load_dwellings",
     )
-    generated = generate_residents(spark, base_dir, n=n_users, seed=seed)
-    empty = spark.createDataFrame([], specs.RESIDENTS.schema)
-    batch = generated.select(
-        F.lit(1).cast("bigint").alias("batch_id"), F.current_timestamp().alias("ingested_at"), "*"
-    )
-    residents = upsert_into_store(spark, f"{store_dir}/residents", empty, batch)
+    residents_path = f"{store_dir}/residents"
+    upsert_keyed(spark, generate_residents(spark, base_dir, n=n_users, seed=seed), residents_path, specs.RESIDENTS)
+    residents = read_keyed(spark, residents_path, specs.RESIDENTS)
     return owners.owner_assets(residents, dwellings, vehicles)
 
 

@@ -1,6 +1,7 @@
 """Generators, estimates and physical plans."""
 
 import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -119,3 +120,18 @@ def test_parents_without_children_are_never_drawn(spark):
     assert set(counts) == {"b", "c"}
     assert sum(counts.values()) == 3000
     assert abs(counts["b"] - counts["c"]) < 300
+
+
+def test_seeded_stores_follow_the_tables_and_the_seed(spark, small_dir):
+    from flatreg.sources.tables import read_keyed, read_path
+
+    n = read_table(spark, small_dir, specs.RESIDENTS).count()
+    first = os.path.join(tempfile.mkdtemp(prefix="run-"), "stores")
+    docs = catalog.seed_owner_stores(spark, small_dir, first, seed=11)
+    assert docs.columns == list(specs.DOCUMENT_COLUMNS)
+    residents = read_keyed(spark, f"{first}/residents", specs.RESIDENTS)
+    assert sorted(r.user_national_id for r in residents.select("user_national_id").collect()) == list(range(n))
+    vehicles = read_path(spark, f"{first}/vehicles", specs.VEHICLES)
+    assert vehicles.count() == read_table(spark, small_dir, specs.VEHICLES).count()
+    again = os.path.join(tempfile.mkdtemp(prefix="run-"), "stores")
+    assert sorted(catalog.seed_owner_stores(spark, small_dir, again, seed=11).collect()) == sorted(docs.collect())
