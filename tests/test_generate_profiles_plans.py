@@ -4,11 +4,8 @@ import os
 import tempfile
 from collections import Counter
 
-import pytest
-from pyspark.sql import functions as F
-
 from flatreg import specs
-from flatreg.operators import generate, owners
+from flatreg.operators import generate
 from flatreg.plans import catalog, documents, profiles
 from flatreg.sources.tables import read_table
 
