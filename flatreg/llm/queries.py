@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatreg.llm import bpe, html_text, neighbours, secret_scan, sharding, token_counts, url_filter
+from flatreg.llm import bpe, decontaminate, html_text, jaccard_join, neighbours, secret_scan, sharding, token_counts, url_filter
 
 #: Sites that are blocked or allowed whatever their URL holds.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -51,3 +51,11 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fiftieth vector is a query."""
     vectors = read(spark, base_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jaccard_join.similarity_groups(read(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return decontaminate.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
