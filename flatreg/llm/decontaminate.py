@@ -11,9 +11,8 @@ Test items are taken in blocks of bounded size, and each block is sent to all ta
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WORDS = re.compile(r"\w+")
+from flatreg.llm.words import SIGNS, gram_hashes, word_hashes
+
 #: Words in a seed, and neighbouring n-grams of which one is a seed.
 SEED_WORDS = 3
 NEIGHBOURS = 4
@@ -31,61 +31,51 @@ LEAK_SCORE = 0.5
 #: Test items sent to the tasks at once.
 BLOCK_ITEMS = 20_000
 
+TABLE = np.uint64((1 << 20) - 1)
+
 
 class Benchmark:
-    """Test items as word numbers, with the places of their n-grams."""
+    """Test items as hashes of their words, with the places of their n-grams."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.numbers: dict[str, int] = {}
         self.ids = [item for item, _ in items]
-        self.items = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORDS.findall(text.lower())], np.int64) for _, text in items]
-        self.grams = [self.keys(words) for words in self.items]
-        self.known = np.unique(np.concatenate([np.empty(0, np.int64), *self.grams]))
-
-    def keys(self, words: np.ndarray) -> np.ndarray:
-        """One number for each n-gram; -1 where a word is in no item."""
-        if len(words) < SEED_WORDS:
-            return np.empty(0, np.int64)
-        parts = [words[i : len(words) - SEED_WORDS + 1 + i] for i in range(SEED_WORDS)]
-        key = np.zeros(len(parts[0]), np.int64)
-        for part in parts:
-            key = key * (len(self.numbers) + 1) + part
-        return np.where(np.minimum.reduce(parts) > 0, key, -1)
-
-    def read(self, text: str) -> np.ndarray:
-        words = WORDS.findall(text.lower())
-        return np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
-
-    def found(self, keys: np.ndarray) -> np.ndarray:
-        """Places in `keys` of n-grams that some item holds."""
-        if not len(self.known):
-            return np.empty(0, np.int64)
-        at = np.flatnonzero(keys >= 0)
-        return at[self.known[np.minimum(np.searchsorted(self.known, keys[at]), len(self.known) - 1)] == keys[at]]
+        self.items = [word_hashes(text.lower(), SIGNS) for _, text in items]
+        self.grams = [gram_hashes(words, SEED_WORDS) for words in self.items]
+        self.expect(np.unique(np.concatenate([np.empty(0, np.uint64), *self.grams])))
+
+    def expect(self, grams: np.ndarray) -> None:
+        """Set the n-grams to look for, sorted, with a table that rules out most others at once."""
+        self.known = grams
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[grams & TABLE] = True
+
+    def found(self, grams: np.ndarray) -> np.ndarray:
+        """Places in `grams` of n-grams that are looked for."""
+        at = np.flatnonzero(self.possible[grams & TABLE])
+        return at[self.known[np.minimum(np.searchsorted(self.known, grams[at]), len(self.known) - 1)] == grams[at]] if len(at) else at
 
     def choose_seeds(self, documents: dict[int, int]) -> None:
-        """Keep the rarest of each few neighbouring n-grams; `documents` counts those that hold one."""
+        """Look only for the rarest of each few neighbouring n-grams; `documents` counts those that hold one."""
         self.seeds: dict[int, list[tuple[int, int]]] = {}
         for item, grams in enumerate(self.grams):
-            rarity = [(documents.get(int(g), 0), i) for i, g in enumerate(grams)]
+            rarity = [(documents.get(gram, 0), i) for i, gram in enumerate(grams.tolist())]
             for _, i in {min(rarity[i : i + NEIGHBOURS]) for i in range(max(1, len(rarity) - NEIGHBOURS + 1)) if rarity}:
                 self.seeds.setdefault(int(grams[i]), []).append((item, i))
-        self.known = np.array(sorted(self.seeds), np.int64)
+        self.expect(np.array(sorted(self.seeds), np.uint64))
 
     def leaks(self, text: str) -> dict[int, float]:
         """The items that the text copies, with the best score of each."""
-        words = self.read(text)
-        keys = self.keys(words)
+        words = word_hashes(text.lower(), SIGNS)
+        grams = gram_hashes(words, SEED_WORDS)
         windows = set()
-        for at in self.found(keys):
-            for item, place in self.seeds[int(keys[at])]:
-                # seeds of one copy begin it at nearly the same word, so they share a window
-                size = max(len(self.items[item]), SEED_WORDS)
-                windows.add((item, (int(at) - place + size // 2) // size))
+        for at in self.found(grams).tolist():
+            for item, place in self.seeds[int(grams[at])]:
+                # the seeds of one copy put its beginning at nearly the same word, so they share a window
+                windows.add((item, (at - place) // len(self.items[item])))
         best: dict[int, float] = {}
         for item, nth in windows:
-            size = max(len(self.items[item]), SEED_WORDS)
-            score = alignment(self.items[item], words[max(0, (nth - 1) * size) : (nth + 2) * size]) / size
+            size = len(self.items[item])
+            score = alignment(self.items[item], words[max(0, (nth - 1) * size) : max(0, (nth + 3) * size)]) / size
             if score >= LEAK_SCORE and score > best.get(item, 0):
                 best[item] = score
         return best
@@ -115,15 +105,14 @@ def prepared_blocks(docs: DataFrame, benchmark: DataFrame, text: str, item_id: s
         def tally(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             own = sent.value
             for batch in batches:
-                held = [np.empty(0, np.int64)]
+                held = Counter()
                 for value in batch.column(0):
-                    keys = own.keys(own.read(value.as_py() or ""))
-                    held.append(np.unique(keys[own.found(keys)]))
-                keys, counts = np.unique(np.concatenate(held), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"gram": keys, "n": counts.astype(np.int64)})
+                    grams = gram_hashes(word_hashes((value.as_py() or "").lower(), SIGNS), SEED_WORDS)
+                    held.update(set(grams[own.found(grams)].view(np.int64).tolist()))
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(list(held), pa.int64()), "n": pa.array(list(held.values()), pa.int64())})
 
         counts = docs.select(text).mapInArrow(tally, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        items.choose_seeds({r["gram"]: r["n"] for r in counts.collect()})
+        items.choose_seeds({r["gram"] % 2**64: r["n"] for r in counts.collect()})
         yield docs.sparkSession.sparkContext.broadcast(items)
 
 

@@ -22,11 +22,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatreg.llm.components import connected_components
+from flatreg.llm.words import MULTIPLIERS, gram_hashes, scattered, word_hashes
 from flatreg.session import checkpoint_root
 
 SHINGLE = 5
@@ -35,46 +35,18 @@ SIMILAR = (3, 4)
 SMALL = 64
 #: Signatures sorted by one task, about.
 BUCKET_ROWS = 4_000_000
-MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-KEPT_WORDS = 500_000
-
-
-class WordHashes(dict):
-    """The hash of each word, kept in bounded memory."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-WORD_HASHES = WordHashes()
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Each number scattered over 64 bits."""
-    x = (x ^ (x >> np.uint64(32))) * MULTIPLIERS[0]
-    x = (x ^ (x >> np.uint64(29))) * MULTIPLIERS[1]
-    return x ^ (x >> np.uint64(32))
 
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted hashes of the distinct shingles; of fewer than five words, the whole sequence is one."""
-    words = (text or "").encode("utf-8").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
-    size = min(SHINGLE, len(words))
-    total = np.full(len(words) - size + 1, size, np.uint64)
-    for i in range(size):
-        total += mixed(hashes[i : len(words) - size + 1 + i] + MULTIPLIERS[i]) * MULTIPLIERS[i]
-    return np.unique(mixed(total))
-
-
-def node_of(sets: np.ndarray) -> int:
+    words = word_hashes(text)
+    found = np.sort(gram_hashes(words, min(SHINGLE, max(1, len(words)))))
+    return found[np.concatenate([found[:1] == found[:1], found[1:] != found[:-1]])]
+
+
+def node_of(own: np.ndarray) -> int:
     """The number of a set, equal for equal sets only."""
-    return int(mixed(mixed(sets ^ MULTIPLIERS[2]).sum(dtype=np.uint64) + np.uint64(len(sets))).astype(np.int64))
+    return int(scattered(scattered(own ^ MULTIPLIERS[2]).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(own))).view(np.int64)[0])
 
 
 @lru_cache(maxsize=None)
@@ -98,7 +70,7 @@ def signatures(own: np.ndarray) -> np.ndarray:
             # the shingles are sorted, so those of one part stand together
             part = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            out.append(mixed(np.add.reduceat(mixed(own + MULTIPLIERS[3]), starts) + part[starts] * MULTIPLIERS[4] + np.uint64(top)))
+            out.append(scattered(np.add.reduceat(scattered(own + MULTIPLIERS[3]), starts) + part[starts] * MULTIPLIERS[4] + np.uint64(top)))
     return np.concatenate(out)
 
 
@@ -158,7 +130,7 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
             for b in np.flatnonzero(np.diff(ends)):
                 at = order[ends[b] : ends[b + 1]]
                 held, n = np.unique(rows[at], return_counts=True)
-                packets.append((int(b), nodes[held].tobytes(), n.astype(np.int32).tobytes(), mixed(every[at]).astype(np.uint32).tobytes()))
+                packets.append((int(b), nodes[held].tobytes(), n.astype(np.int32).tobytes(), scattered(every[at]).astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packets, strict=True), [pa.int32()] + [pa.binary()] * 3, strict=True)], ["bucket", "nodes", "counts", "signatures"])
 
     def match(packets: pa.Table) -> pa.Table:
@@ -175,7 +147,7 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
         signs, nodes = signs[fresh], nodes[fresh]
         starts = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]])[: len(signs)])
         sizes = np.diff(np.append(starts, len(signs)))
-        heaps = np.add.reduceat(mixed(nodes.view(np.uint64)), starts) if len(starts) else np.empty(0, np.uint64)
+        heaps = np.add.reduceat(scattered(nodes.view(np.uint64)), starts) if len(starts) else np.empty(0, np.uint64)
         _, once = np.unique(heaps, return_index=True)
         once = once[sizes[once] > 1]
         rows = np.concatenate([np.arange(a, a + n) for a, n in zip(starts[once], sizes[once], strict=True)] or [np.empty(0, np.int64)])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatreg.llm import bpe, decontaminate, html_text, jaccard_join, neighbours, secret_scan, sharding, token_counts, url_filter
+from flatreg.llm import bpe, decontaminate, html_text, jaccard_join, neighbours, quality, secret_scan, sharding, token_counts, url_filter
 
 #: Sites that are blocked or allowed whatever their URL holds.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -59,3 +59,9 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return decontaminate.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def fit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that the quality classifier keeps, with their probabilities."""
+    kept = quality.keep_fit(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    return kept.select("doc_id", "source", "lang", "evidence", "site_rate", "unfit")
