@@ -1,8 +1,10 @@
 """Benchmark decontamination by rare n-gram seeds and local alignment.
 
-Word n-grams of the test items are counted in all documents. Of any few
-neighbouring n-grams of an item, the one that the fewest documents hold is a seed,
-so each part of an item has one. Where a document holds a seed, the item is aligned with the
+Word n-grams of the test items are counted in all documents. An n-gram that
+some document holds is a seed unless it is much more common than its neighbours in the
+item, so each part of an item has seeds, and set phrases are none. An edit takes away
+the n-grams it touches; those beside it are about as rare and still
+lead to the copy. Where a document holds a seed, the item is aligned with the
 words around it by the Smith-Waterman method, which finds edited and
 paraphrased copies too. The score is 1 for a whole copy.
 
@@ -22,9 +24,10 @@ from pyspark.sql import types as T
 
 from flatreg.llm.words import SIGNS, gram_hashes, word_hashes
 
-#: Words in a seed, and neighbouring n-grams of which one is a seed.
+#: Words in a seed, the neighbouring n-grams it is compared with, and how many times as common as the rarest it may be.
 SEED_WORDS = 3
 NEIGHBOURS = 4
+COMMON = 2
 MISMATCH = GAP = 0.5
 #: Share of the full score from which a passage counts as a copy.
 LEAK_SCORE = 0.5
@@ -55,11 +58,12 @@ class Benchmark:
         return at[self.known[np.minimum(np.searchsorted(self.known, grams[at]), len(self.known) - 1)] == grams[at]] if len(at) else at
 
     def choose_seeds(self, documents: dict[int, int]) -> None:
-        """Look only for the rarest of each few neighbouring n-grams; `documents` counts those that hold one."""
+        """Look only for n-grams that are rare beside their neighbours; `documents` counts those that hold one."""
         self.seeds: dict[int, list[tuple[int, int]]] = {}
         for item, grams in enumerate(self.grams):
-            rarity = [(documents.get(gram, 0), i) for i, gram in enumerate(grams.tolist())]
-            for _, i in {min(rarity[i : i + NEIGHBOURS]) for i in range(max(1, len(rarity) - NEIGHBOURS + 1)) if rarity}:
+            held = [(i, documents[gram]) for i, gram in enumerate(grams.tolist()) if gram in documents]
+            near = [held[i : i + NEIGHBOURS] for i in range(max(1, len(held) - NEIGHBOURS + 1))]
+            for i in {i for some in near for i, n in some if n <= COMMON * min(n for _, n in some)}:
                 self.seeds.setdefault(int(grams[i]), []).append((item, i))
         self.expect(np.array(sorted(self.seeds), np.uint64))
 

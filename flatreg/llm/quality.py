@@ -1,7 +1,8 @@
 """Quality classifier: a document's own evidence combined with that of its site.
 
-A logistic regression on words, trained on labelled documents, gives the
-probability that a text is unfit. The mean over a host, and over each section
+A sparse logistic regression on words, trained on labelled documents, gives the
+probability that a text is unfit. The few words that matter stand out against
+thousands that don't, so its penalty is on absolute weights. The mean over a host, and over each section
 of it, says how much to expect there. Sites with few documents tell little, so
 their means are drawn towards those above them: a section's to its host's, a host's
 to that of the whole corpus. How strongly is estimated from the spread between
@@ -51,7 +52,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         return None
     steps = [
         CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=VOCABULARY, minDF=3, binary=True),
-        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction", regParam=1e-4, standardization=False, maxIter=60),
+        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction", regParam=1e-3, elasticNetParam=1.0, maxIter=100),
     ]
     return Pipeline(stages=steps).fit(sample)
 

@@ -33,7 +33,8 @@ def ring_cells(spark, shards: int, cells: int, virtual_nodes: int) -> DataFrame:
     """The shard that owns each cell: that of the first virtual node at or after it, clockwise."""
     nodes = (
         spark.range(shards * virtual_nodes)
-        .select(F.pmod(F.xxhash64(F.col("id"), F.lit("node")), F.lit(cells)).alias("cell"), (F.col("id") % shards).cast("int").alias("node"))
+        .select((F.col("id") / virtual_nodes).cast("int").alias("node"), (F.col("id") % virtual_nodes).alias("nth"))
+        .select(F.pmod(F.xxhash64("node", "nth"), F.lit(cells)).alias("cell"), "node")
         .groupBy("cell")
         .agg(F.min("node").alias("node"))
     )
