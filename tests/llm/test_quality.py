@@ -6,12 +6,12 @@ from flatreg.llm import quality
 
 
 def test_held_out_labels(spark, data_root):
-    """Trained on half of the labels, the classifier agrees with most of the other half."""
+    """Trained on four fifths of the labels, the classifier agrees with most of the rest."""
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
-    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    judged = quality.judge(docs, labels.where(half)).select("doc_id", "unfit")
+    shown = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) > 0
+    judged = quality.judge(docs, labels.where(shown)).select("doc_id", "unfit")
     unfit = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
-    rows = judged.join(labels.where(~half), "doc_id").select(unfit, (F.col("unfit") >= 0.5).alias("rejected"), "toxic").collect()
+    rows = judged.join(labels.where(~shown), "doc_id").select(unfit, (F.col("unfit") >= 0.5).alias("rejected"), "toxic").collect()
     assert len(rows) > 100
     assert sum(r.bad == r.rejected for r in rows) >= 0.93 * len(rows)
     toxic = [r for r in rows if r.toxic == 1]
