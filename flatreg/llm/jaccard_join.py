@@ -11,8 +11,9 @@ shingles or fewer, parts are single shingles, of which the first quarter in a
 fixed order suffices.
 
 Equal sets are one node from the start. Where several nodes share a
-signature, all are compared with the smallest first; only those that are then not
-yet in one component are compared with each other. Every comparison is exact.
+signature, each is first compared with the two that look nearest to it; only those
+that are then not yet in one component are compared with each other. Every
+comparison is exact.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def document_nodes(docs: DataFrame) -> DataFrame:
 
 
 def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
-    """Nodes that share a signature: (heap, first, node, size), each distinct heap once.
+    """Nodes that share a signature: (heap, node), each distinct heap once.
 
     Signatures travel in packets, one for each bucket and batch of documents, so the
     shuffle carries little more than four bytes for each.
@@ -151,11 +152,10 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
         _, once = np.unique(heaps, return_index=True)
         once = once[sizes[once] > 1]
         rows = np.concatenate([np.arange(a, a + n) for a, n in zip(starts[once], sizes[once], strict=True)] or [np.empty(0, np.int64)])
-        spread = lambda x: np.repeat(x, sizes[once])
-        return pa.table({"heap": spread(heaps[once].view(np.int64)), "first": spread(nodes[starts[once]]), "node": nodes[rows], "size": spread(sizes[once])})
+        return pa.table({"heap": np.repeat(heaps[once].view(np.int64), sizes[once]), "node": nodes[rows]})
 
     packets = docs.select("text").mapInArrow(sign, "bucket int, nodes binary, counts binary, signatures binary")
-    return packets.groupBy("bucket").applyInArrow(match, "heap long, first long, node long, size long").distinct()
+    return packets.groupBy("bucket").applyInArrow(match, "heap long, node long").distinct()
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -176,27 +176,56 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def differences(heap: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each node of a heap, how much it differs from every node at least, and which may be similar enough."""
+    size = heap.column("n_shingles").to_numpy()
+    bits = [np.frombuffer(x, np.uint64) for x in heap.column("parity").to_pylist()]
+    narrow = min(map(len, bits))
+    # slots fold: those that fall together add up
+    bits = np.array([np.bitwise_xor.reduce(x.reshape(-1, narrow), axis=0) for x in bits])
+    for i in range(len(size)):
+        differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = differ * (SIMILAR[0] + SIMILAR[1]) <= (SIMILAR[1] - SIMILAR[0]) * (size + size[i])
+        near[i] = False
+        yield i, differ, near
+
+
+def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node with the one that looks nearest to it, and with the nearest of smaller number: two pairs (a, b) at most.
+
+    The first finds the text that many were copied from, the second joins what is left to one tree.
+    """
+
+    def choose(heap: pa.Table) -> pa.Table:
+        node, found = heap.column("node").to_numpy(), []
+        for i, differ, near in differences(heap):
+            for some in (np.flatnonzero(near), np.flatnonzero(near & (node < node[i]))):
+                if len(some):
+                    other = some[differ[some].argmin()]
+                    found.append((node[other], node[i], differ[other]))
+        a, b, differ = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.table({"a": a, "b": b, "differ": differ})
+
+    rows = heaps.join(nodes, "node").select("heap", "node", "n_shingles", "parity")
+    found = rows.groupBy("heap").applyInArrow(choose, "a long, b long, differ long")
+    rank = F.struct("differ", "a")
+    best = found.groupBy("b").agg(F.min(rank)["a"].alias("any"), F.min(F.when(F.col("a") < F.col("b"), rank))["a"].alias("smaller"))
+    pairs = best.select("b", F.explode(F.array("any", "smaller")).alias("a")).where("a is not null")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of nodes that share a signature but no component, and may be similar by size and parity."""
-    placed = heaps.where("size > 2").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = heaps.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("heap").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("heap")
     rows = placed.join(split, "heap").join(nodes, "node").select("heap", "node", "component", "n_shingles", "parity")
 
     def cross(heap: pa.Table) -> pa.Table:
-        node, component, size = (heap.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
-        bits = [np.frombuffer(x, np.uint64) for x in heap.column("parity").to_pylist()]
-        narrow = min(map(len, bits))
-        # slots fold: those that fall together add up
-        bits = np.array([np.bitwise_xor.reduce(x.reshape(-1, narrow), axis=0) for x in bits])
+        node, component = heap.column("node").to_numpy(), heap.column("component").to_numpy()
         found = [np.empty((0, 2), np.int64)]
-        values, counts = np.unique(component, return_counts=True)
-        main = values[counts.argmax()]
-        rest = np.flatnonzero(component != main)
-        for i in rest:
-            others = np.flatnonzero((component != component[i]) & ((component == main) | (node > node[i])))
-            differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
-            near = others[differ * 7 <= size[others] + size[i]]
-            found.append(np.column_stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
+        for i, _, near in differences(heap):
+            others = node[near & (component != component[i]) & (node > node[i])]
+            found.append(np.column_stack([np.full(len(others), node[i]), others]))
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
 
@@ -223,7 +252,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     wanted = nodes.join(heaps.select("node").distinct(), "node").select("node", "doc_id")
     found = docs.join(wanted, "doc_id").select("node", "text", F.xxhash64("text").alias("h"))
     texts = found.dropDuplicates(["node", "h"]).drop("h").checkpoint()
-    links = similar_pairs(heaps.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), texts).checkpoint()
+    links = similar_pairs(nearest_pairs(heaps, nodes), texts).checkpoint()
     more = similar_pairs(open_pairs(heaps, nodes, connected_components(links)), texts)
     components = connected_components(links.union(more))
 
