@@ -24,6 +24,8 @@ from flatreg.session import checkpoint_root
 #: Labelled documents that the regression is trained on, at most, and words that it knows.
 TRAINING_ROWS = 20_000
 VOCABULARY = 1 << 16
+#: Tasks in each of the regression's many steps; the sample is small, so more would only wait for each other.
+TRAINING_PARTS = 8
 #: Sites sent to all tasks, at most; more are joined by a shuffle.
 SENT_SITES = 100_000
 #: A site's documents count as this many more or fewer at most.
@@ -47,7 +49,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     known = labels.where("quality is not null or toxic is not null").select(F.col("doc_id").alias("_id"), unfit.cast("double").alias("_label"))
     chosen = known.orderBy(F.xxhash64("_id"), "_id", "_label").limit(training_rows)
     rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "_id")
-    sample = with_words(rows, "text").select("_words", "_label").checkpoint()
+    sample = with_words(rows, "text").select("_words", "_label").repartition(TRAINING_PARTS).checkpoint()
     if sample.select("_label").distinct().count() < 2:
         return None
     steps = [
