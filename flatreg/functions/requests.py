@@ -25,10 +25,11 @@ DEFAULT_MODE = "overwrite"
 DEFAULT_BATCH_ENTRIES = 1000
 DEFAULT_BATCH_BYTES = "1mb"
 
-# Byte cap: digits, one optional space, a unit b/kb/mb/gb; case and surrounding
-# white space ignored.
-_BYTES_RE = re.compile(r"^\s*([0-9]+) ?(b|kb|mb|gb)\s*$", re.IGNORECASE)
-_BYTES_JAVA_RE = r"(?i)^\s*[0-9]+ ?(b|kb|mb|gb)\s*$"
+# Byte cap: digits, not all zero, one optional space, a unit b/kb/mb/gb; case and
+# surrounding ASCII white space ignored. Sizes beyond a long count as the largest long.
+_BYTES_RE = re.compile(r"^\s*([0-9]*[1-9][0-9]*) ?(b|kb|mb|gb)\s*\Z", re.IGNORECASE | re.ASCII)
+_BYTES_JAVA_RE = r"(?i)^\s*[0-9]*[1-9][0-9]* ?(b|kb|mb|gb)\s*\z"
+_MOST_BYTES = 2**63 - 1
 _UNIT = {"b": 1, "kb": 1024, "mb": 1024**2, "gb": 1024**3}
 
 
@@ -47,10 +48,8 @@ def parse_bytes(text: str | None) -> int:
     m = _BYTES_RE.match(text)
     if not m:
         raise ValueError(f"not a byte size: {text!r}")
-    value = int(m.group(1)) * _UNIT[m.group(2).lower()]
-    if value < 1:
-        raise ValueError(f"byte cap must be positive: {text!r}")
-    return value
+    digits = m.group(1).lstrip("0")
+    return min(int(digits[:20]) * _UNIT[m.group(2).lower()], _MOST_BYTES)
 
 
 def check_request(write_mode: str | None, batch_entries: int | None, batch_bytes: str | None) -> str:
@@ -78,13 +77,13 @@ def valid_request_col(
 
 def bytes_col(batch_bytes: str = "batch_bytes") -> Column:
     """Byte cap of a valid request as a number; the default cap when null."""
-    text = F.lower(F.trim(F.coalesce(F.col(batch_bytes), F.lit(DEFAULT_BATCH_BYTES))))
-    digits = F.regexp_extract(text, r"^\s*([0-9]+)", 1).cast("long")
+    text = F.lower(F.coalesce(F.col(batch_bytes), F.lit(DEFAULT_BATCH_BYTES)))
+    digits = F.substring(F.regexp_extract(text, r"^\s*0*([0-9]+)", 1), 1, 20).cast("decimal(20,0)")
     unit = F.regexp_extract(text, r"(b|kb|mb|gb)\s*$", 1)
     scale = F.when(unit == "kb", F.lit(1024)).when(unit == "mb", F.lit(1024**2)).when(
         unit == "gb", F.lit(1024**3)
     ).otherwise(F.lit(1))
-    return digits * scale
+    return F.least(digits * scale.cast("decimal(10,0)"), F.lit(_MOST_BYTES).cast("decimal(31,0)")).cast("long")
 
 
 def entries_col(batch_entries: str = "batch_entries") -> Column:

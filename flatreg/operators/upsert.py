@@ -79,10 +79,12 @@ def changed_by_batch(residents: DataFrame, accepted: DataFrame, b: int) -> DataF
     """Keys batch ``b`` inserted or changed, with ``change`` and the new and old rows.
 
     Only keys with an accepted row in batch ``b`` can change, so the state
-    before ``b`` is joined for those keys only.
+    before ``b`` is worked out for those keys only.
     """
-    before = apply_batches(residents, accepted, b - 1).alias("old")
-    now = accepted.filter(F.col("batch_id") == b).select(*ROW).alias("new")
+    now = accepted.filter(F.col("batch_id") == b).select(*ROW)
+    keys = now.select(*KEY)
+    before = apply_batches(residents.join(keys, KEY, "left_semi"), accepted.join(keys, KEY, "left_semi"), b - 1).alias("old")
+    now = now.alias("new")
     joined = now.join(before, [F.col(f"new.{k}") == F.col(f"old.{k}") for k in KEY], "left")
     change = F.when(F.col("old.user_national_id").isNull(), F.lit("inserted")).when(
         rows_differ("new", "old", VALUES), F.lit("updated")

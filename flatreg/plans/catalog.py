@@ -32,7 +32,7 @@ def model_catalog_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _trim_lower(c):
-    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def unknown_pairs(
@@ -112,33 +112,28 @@ def pick_model(spark: SparkSession, base_dir: str, n: int | None = None, seed: i
     return generate.pick_models(spark, read_table(spark, base_dir, specs.CAR_MODELS), n, seed)
 
 
-def generate_residents(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
-    """Stand-in owner rows, as many as the store holds unless ``n`` is given."""
-    n = _rows(spark, base_dir, specs.RESIDENTS) if n is None else n
+def generate_residents(spark: SparkSession, base_dir: str, n: int = 10_000, seed: int = SEED) -> DataFrame:
+    """n stand-in owner rows."""
     return generate.residents(spark, read_table(spark, base_dir, specs.PLACES), n, seed)
 
 
 def generate_vehicles(
-    spark: SparkSession, base_dir: str, n: int | None = None, n_users: int | None = None, seed: int = SEED
+    spark: SparkSession, base_dir: str, n: int = 3_000, n_users: int = 10_000, seed: int = SEED
 ) -> DataFrame:
-    """Stand-in vehicles, as many as the vehicles table unless ``n`` is given."""
-    n = _rows(spark, base_dir, specs.VEHICLES) if n is None else n
-    n_users = _rows(spark, base_dir, specs.RESIDENTS) if n_users is None else n_users
+    """n stand-in vehicles of owners 0 to ``n_users``."""
     return generate.vehicles(spark, read_table(spark, base_dir, specs.CAR_MODELS), n, n_users, seed)
 
 
 def generate_dwellings(
     spark: SparkSession,
     base_dir: str,
-    n: int | None = None,
-    n_users: int | None = None,
+    n: int = 2_000,
+    n_users: int = 10_000,
     top_building: int = 1_000,
     top_apartment: int = 100,
     seed: int = SEED,
 ) -> DataFrame:
-    """Stand-in dwellings, as many as the dwellings table unless ``n`` is given."""
-    n = _rows(spark, base_dir, specs.DWELLINGS) if n is None else n
-    n_users = _rows(spark, base_dir, specs.RESIDENTS) if n_users is None else n_users
+    """n stand-in dwellings of owners 0 to ``n_users``."""
     return generate.dwellings(
         spark, read_table(spark, base_dir, specs.PLACES), n, n_users, top_building, top_apartment, seed
     )
@@ -147,7 +142,7 @@ def generate_dwellings(
 def seed_owner_stores(
     spark: SparkSession, base_dir: str, store_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Generate stand-in stores and load them: vehicles, then dwellings, then residents.
+    """Generate stand-in stores as large as the given ones and load them: vehicles, then dwellings, then residents.
 
     Vehicles and dwellings go through the validated append (so key and column
     rules are checked before the load); residents are upserted into the
@@ -158,7 +153,7 @@ def seed_owner_stores(
     n_users = _rows(spark, base_dir, specs.RESIDENTS)
     vehicles = load_validated(
         spark,
-        generate_vehicles(spark, base_dir, n_users=n_users, seed=seed).select(
+        generate_vehicles(spark, base_dir, _rows(spark, base_dir, specs.VEHICLES), n_users, seed).select(
             F.lit(0).cast("bigint").alias("intake_id"), "*"
         ),
         f"{store_dir}/vehicles",
@@ -169,7 +164,7 @@ def seed_owner_stores(
     )
     dwellings = load_validated(
         spark,
-        generate_dwellings(spark, base_dir, n_users=n_users, seed=seed).select(
+        generate_dwellings(spark, base_dir, _rows(spark, base_dir, specs.DWELLINGS), n_users, seed=seed).select(
             F.lit(0).cast("bigint").alias("intake_id"), "*"
         ),
         f"{store_dir}/dwellings",

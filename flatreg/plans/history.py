@@ -9,22 +9,21 @@ applying a batch twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatreg import specs
 from flatreg.operators import owners, upsert
 from flatreg.plans import loads
-from flatreg.session import new_work_dir
+from flatreg.session import checkpoint_root, new_work_dir
 from flatreg.sinks.tables import path_exists
 from flatreg.sources.tables import read_path, read_table
 
 # The batch the point-in-time jobs look at when none is given: mid-way through the feed.
 DEFAULT_BATCH = 45
-# Deltas a keyed store keeps before it writes a new base snapshot.
+# Runs after which a keyed store writes a new snapshot.
 COMPACT_EVERY = 8
-PROGRESS_SCHEMA = "last_batch bigint, path string, kind string"
-DELTA_SCHEMA = "batch_id bigint, " + specs.RESIDENTS.ddl()
+PROGRESS_SCHEMA = "run bigint, first_batch bigint, last_batch bigint, path string, kind string"
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -42,52 +41,55 @@ def upsert_into_store(
 ) -> DataFrame:
     """Apply ``batches`` to the store at ``store_dir``; return its current rows.
 
-    The store is a base snapshot plus one delta folder per run holding only
-    that run's accepted rows, so a daily run writes the size of its batch,
-    not of the store. Reading merges base and deltas in one aggregate per key
-    (the highest batch wins). After ``compact_every`` deltas the merged state
-    is written as the new base. The ``_progress`` table records each folder
-    after it is complete; a run that stopped before its record is redone.
+    The store keeps all batch rows it has received, one folder per run with
+    those that are new, and snapshots of its state. Its current rows are the
+    newest sound snapshot with all later batches applied. A snapshot is sound as
+    long as no row arrives for a batch it covers. A late row goes back to the
+    snapshot before that batch, so it is applied, or rejects the row it conflicts with,
+    as if it had come in time. Every ``compact_every`` runs a new snapshot is written.
 
-    The store is created from ``residents`` when absent. Rejected rows of
-    each run are quarantined under ``_quarantine/after=<last batch>``.
+    The ``_progress`` table records each folder once it is complete; a run that
+    stopped before is redone. The store is created from ``residents`` when
+    absent. Rejected rows are quarantined under ``_quarantine/run=<run>``.
     """
-    progress_path = f"{store_dir}/_progress"
-    if not path_exists(spark, progress_path):
-        first = f"{store_dir}/snapshots/batch=0"
+    progress = f"{store_dir}/_progress"
+    # One small row per folder; read on the driver to pick the folders.
+    log = spark.read.schema(PROGRESS_SCHEMA).parquet(progress).collect() if path_exists(spark, progress) else []
+    if not log:
+        first = f"{store_dir}/snapshots/run=0"
         residents.select(*specs.RESIDENTS.columns).write.mode("overwrite").parquet(first)
-        _record(spark, progress_path, 0, first, "snapshot")
-    # One small row per run; read on the driver to pick the folders.
-    log = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()
-    base = max((r for r in log if r.kind == "snapshot"), key=lambda r: r.last_batch)
-    deltas = [r.path for r in sorted(log, key=lambda r: r.last_batch) if r.kind == "delta" and r.last_batch > base.last_batch]
-    last = max(r.last_batch for r in log)
-    pending = batches.filter(F.col("batch_id") > last)
-    top = pending.agg(F.max("batch_id")).first()[0]
-    if top is not None:
-        work = f"{store_dir}/_work/after={top}"
-        upsert.classify_batches(pending).write.mode("overwrite").parquet(work)
-        classified = spark.read.parquet(work)
-        upsert.rejected_rows(classified).write.mode("overwrite").parquet(f"{store_dir}/_quarantine/after={top}")
-        delta = f"{store_dir}/deltas/after={top}"
-        upsert.accepted_rows(classified).write.mode("overwrite").parquet(delta)
-        _record(spark, progress_path, int(top), delta, "delta")
-        deltas.append(delta)
-        last = int(top)
-    current = read_path(spark, base.path, specs.RESIDENTS)
-    if deltas:
-        accepted = spark.read.schema(DELTA_SCHEMA).parquet(*deltas)
-        current = upsert.apply_batches(current, accepted)
-    if len(deltas) >= compact_every:
-        snapshot = f"{store_dir}/snapshots/batch={last}"
+        log = [_record(spark, progress, 0, 0, 0, first, "snapshot")]
+    run = max(r.run for r in log) + 1
+
+    def received() -> DataFrame:
+        paths = [r.path for r in log if r.kind == "received"]
+        none = spark.createDataFrame([], specs.RESIDENT_BATCHES.schema)
+        return spark.read.schema(specs.RESIDENT_BATCHES.schema).parquet(*paths) if paths else none
+
+    path = f"{store_dir}/received/run={run}"
+    batches.filter("batch_id > 0").select(*specs.RESIDENT_BATCHES.columns).subtract(received()).write.mode("overwrite").parquet(path)
+    new = spark.read.schema(specs.RESIDENT_BATCHES.schema).parquet(path).agg(F.min("batch_id"), F.max("batch_id")).first()
+    if new[0] is not None:
+        log.append(_record(spark, progress, run, new[0], new[1], path, "received"))
+    late = lambda s: any(r.run > s.run and r.first_batch <= s.last_batch for r in log if r.kind == "received")
+    base = max((r for r in log if r.kind == "snapshot" and not late(r)), key=lambda r: r.run)
+    classified = upsert.classify_batches(received().filter(F.col("batch_id") > base.last_batch))
+    if new[0] is not None:
+        upsert.rejected_rows(classified).write.mode("overwrite").parquet(f"{store_dir}/_quarantine/run={run}")
+    current = upsert.apply_batches(read_path(spark, base.path, specs.RESIDENTS), upsert.accepted_rows(classified))
+    if sum(r.kind == "received" and r.run > base.run for r in log) >= compact_every:
+        snapshot = f"{store_dir}/snapshots/run={run}"
         current.write.mode("overwrite").parquet(snapshot)
-        _record(spark, progress_path, last, snapshot, "snapshot")
+        _record(spark, progress, run, 0, max(r.last_batch for r in log), snapshot, "snapshot")
         current = read_path(spark, snapshot, specs.RESIDENTS)
     return current
 
 
-def _record(spark: SparkSession, progress_path: str, last_batch: int, path: str, kind: str) -> None:
-    spark.createDataFrame([(last_batch, path, kind)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
+def _record(spark: SparkSession, progress_path: str, *row) -> Row:
+    """Add a row to the progress table and return it."""
+    added = spark.createDataFrame([row], PROGRESS_SCHEMA)
+    added.write.mode("append").parquet(progress_path)
+    return added.first()
 
 
 def upsert_resident_batches(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -131,7 +133,9 @@ def documents_delta_for_batch(spark: SparkSession, base_dir: str, b: int = DEFAU
     residents, classified = _inputs(spark, base_dir)
     dwellings = read_table(spark, base_dir, specs.DWELLINGS)
     vehicles = read_table(spark, base_dir, specs.VEHICLES)
-    changed = upsert.changed_by_batch(residents, upsert.accepted_rows(classified), b)
+    checkpoint_root(spark)
+    # few rows, needed on both sides and for the hot owner ids
+    changed = upsert.changed_by_batch(residents, upsert.accepted_rows(classified), b).checkpoint()
     new_rows = changed.select(*upsert.ROW, F.lit("added").alias("change"))
     old_rows = changed.filter(F.col("change") == "updated").select(
         *upsert.KEY, *[F.col(f"_old_{c}").alias(c) for c in upsert.VALUES], F.lit("removed").alias("change")
@@ -145,8 +149,10 @@ def refresh_documents_for_batch(spark: SparkSession, base_dir: str, b: int = DEF
     """All documents, as of batch ``b``, of every owner id that batch ``b`` touched."""
     residents, classified = _inputs(spark, base_dir)
     accepted = upsert.accepted_rows(classified)
-    touched = upsert.changed_by_batch(residents, accepted, b).select("user_national_id").distinct()
-    state = upsert.apply_batches(residents, accepted, b).join(touched, "user_national_id", "left_semi")
+    checkpoint_root(spark)
+    touched = upsert.changed_by_batch(residents, accepted, b).select("user_national_id").distinct().checkpoint()
+    of_touched = lambda rows: rows.join(touched, "user_national_id", "left_semi")
+    state = upsert.apply_batches(of_touched(residents), of_touched(accepted), b).checkpoint()
     return owners.owner_assets(
         state.select(*specs.RESIDENTS.columns),
         read_table(spark, base_dir, specs.DWELLINGS),

@@ -88,7 +88,7 @@ def postcode_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normal_plate(col: str = "licence_plate"):
     """Plate without any white space, upper-cased."""
-    return F.upper(F.regexp_replace(F.col(col), r"\s", ""))
+    return F.upper(F.regexp_replace(F.col(col), r"(?U)\s", ""))
 
 
 def plate_variants(spark: SparkSession, base_dir: str) -> DataFrame:

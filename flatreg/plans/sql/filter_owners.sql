@@ -1,3 +1,2 @@
--- Owner rows of the sample request: cities ozvara, kestelik; districts merkez, liman.
+-- Without lists every owner row is kept.
 SELECT * FROM residents
-WHERE city IN ('ozvara', 'kestelik') AND district IN ('merkez', 'liman')

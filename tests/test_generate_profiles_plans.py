@@ -9,7 +9,7 @@ from flatreg.operators import generate
 from flatreg.plans import catalog, documents, profiles
 from flatreg.sources.tables import read_table
 
-from conftest import duck_for
+from tablecheck import duck_for
 
 
 def test_generation_ignores_partitioning(spark, small_dir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flatreg import specs
 from flatreg.operators import intake, upsert
-from flatreg.plans import history
+from flatreg.plans import history, loads
 from flatreg.sinks import tables as sink_tables
 from flatreg.sinks.tables import load_validated
 from flatreg.sources.tables import read_path
@@ -155,7 +155,36 @@ def test_store_resumes_after_last_batch(spark):
     again = history.upsert_into_store(spark, store, _residents(spark), batches)
     assert sorted(full.collect()) == sorted(again.collect())
     assert full.count() == 2
-    assert spark.read.parquet(f"{store}/deltas/after=4").count() == 2
+    assert spark.read.parquet(f"{store}/received/run=2").count() == 3
     compacted = history.upsert_into_store(spark, store, _residents(spark), batches, compact_every=1)
     assert sorted(compacted.collect()) == sorted(full.collect())
-    assert read_path(spark, f"{store}/snapshots/batch=4", specs.RESIDENTS).count() == 2
+    assert read_path(spark, f"{store}/snapshots/run=3", specs.RESIDENTS).count() == 2
+
+
+def test_late_rows_end_like_one_run(spark):
+    """Rows of batches 1 and 2 arrive after batches 3 and 4; one of them conflicts with a row accepted before."""
+    late = [(1, T0, "c", "f", 5, "late", None, None), (2, T0, "c", "d", 1, "rival", "00001", "a"), (4, T0, "c", "g", 6, "six", None, None)]
+    late = spark.createDataFrame(late, specs.RESIDENT_BATCHES.schema)
+    batches = _batches(spark).filter("user_name != 'one b' or batch_id < 4 or district = 'd'")
+    whole = tempfile.mkdtemp(prefix="run-")
+    want = sorted(history.upsert_into_store(spark, whole, _residents(spark), batches.union(late)).collect())
+    for only_new in (False, True):
+        store = tempfile.mkdtemp(prefix="run-")
+        history.upsert_into_store(spark, store, _residents(spark), batches.filter("batch_id <= 2"), compact_every=1)
+        history.upsert_into_store(spark, store, _residents(spark), batches, compact_every=1)
+        got = history.upsert_into_store(spark, store, _residents(spark), late if only_new else batches.union(late))
+        assert sorted(got.collect()) == want
+    assert any(r.user_name == "late" for r in want)
+
+
+def test_store_survives_a_stop_before_its_first_record(spark):
+    store = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{store}/_progress/_temporary")
+    assert history.upsert_into_store(spark, store, _residents(spark), _batches(spark)).count() == 2
+
+
+def test_load_jobs_run_again(spark, small_dir):
+    for job in (loads.load_vehicle_intake, loads.load_dwelling_intake):
+        store = tempfile.mkdtemp(prefix="run-")
+        first = job(spark, small_dir, store).count()
+        assert job(spark, small_dir, store).count() == first

@@ -5,11 +5,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from flatreg import specs
+from flatreg.functions import requests
 from flatreg.functions.requests import check_request, parse_bytes, split_values
 from flatreg.operators import requests as req
+from flatreg.sinks import index
 from flatreg.sinks.index import batch_summary, bulk_batches, document_order, read_index, write_index
 
 
@@ -164,3 +167,28 @@ def test_bytes_col_matches_parse_bytes(spark):
     df = spark.createDataFrame([(t,) for t in texts], "batch_bytes string")
     got = [r[0] for r in df.select(bytes_col()).collect()]
     assert got == [parse_bytes(t) for t in texts]
+
+
+def test_bulk_writes_keep_both_caps(spark, tmp_path):
+    """Made-up documents of about 5 KB, and one above the byte cap."""
+    docs = spark.range(2000).select("id", F.repeat(F.lit("ü"), F.when(F.col("id") == 7, 600_000).otherwise(2500)).alias("t"))
+    bulks = index.bulk_bodies(docs, 1000, 1024**2).select(F.size(F.split("value", "\n")).alias("n"), (F.octet_length("value") + 1).alias("b")).collect()
+    assert sum(r.n for r in bulks) == 2000
+    assert all(r.n == 1 or r.b <= 1024**2 for r in bulks)
+    small = index.bulk_bodies(docs.select("id").coalesce(1), 1000, 1024**2)
+    assert [len(r.value.split("\n")) for r in small.collect()] == [1000, 1000]
+    index.write_index(docs, str(tmp_path / "index"))
+    assert index.read_index(spark, str(tmp_path / "index"), docs.schema).exceptAll(docs).count() == 0
+
+
+def test_byte_sizes_follow_one_rule(spark):
+    texts = {"1mb": 2**20, " 5 KB\t": 5120, "0mb": None, "00b": None, "\u00a01mb": None, "1mb\u00a0": None, "9" * 25 + "gb": 2**63 - 1, "007b": 7, "1 \u212ab": None}
+    rows = spark.createDataFrame([(t, "append", 1) for t in texts], "batch_bytes string, write_mode string, batch_entries int")
+    got = {r.batch_bytes: r.b for r in rows.select("batch_bytes", F.when(requests.valid_request_col(), requests.bytes_col()).alias("b")).collect()}
+    assert got == texts
+    for text, size in texts.items():
+        if size:
+            assert requests.parse_bytes(text) == size
+        else:
+            with pytest.raises(ValueError):
+                requests.parse_bytes(text)
