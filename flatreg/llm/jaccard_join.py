@@ -159,16 +159,20 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough, compared on the whole texts."""
+    """The pairs (a, b) of nodes whose sets are similar enough, compared on the whole texts.
+
+    `texts` may hold further texts of a node's document, where ids repeat; they are passed over.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = lru_cache(maxsize=64)(shingles)
         for batch in batches:
             kept = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                left, right = read(a.as_py()), read(b.as_py())
+            for a, b, *texts in zip(*(batch.column(i) for i in range(4)), strict=True):
+                left, right = (read(text.as_py()) for text in texts)
                 both = len(left) + len(right) - len(np.union1d(left, right))
-                kept.append(SIMILAR[1] * both >= SIMILAR[0] * (len(left) + len(right) - both))
+                own = len(left) and len(right) and (node_of(left), node_of(right)) == (a.as_py(), b.as_py())
+                kept.append(bool(own) and SIMILAR[1] * both >= SIMILAR[0] * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
@@ -249,10 +253,12 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_ROWS + 1)
     heaps = shared_signatures(docs.where("doc_id is not null"), buckets).checkpoint()
 
-    wanted = nodes.join(heaps.select("node").distinct(), "node").select("node", "doc_id")
-    found = docs.join(wanted, "doc_id").select("node", "text", F.xxhash64("text").alias("h"))
-    texts = found.dropDuplicates(["node", "h"]).drop("h").checkpoint()
-    links = similar_pairs(nearest_pairs(heaps, nodes), texts).checkpoint()
+    # a node that looks near any other is in one of these pairs, so no other texts are needed
+    pairs = nearest_pairs(heaps, nodes).checkpoint()
+    wanted = nodes.join(pairs.select("a").union(pairs.select("b")).toDF("node").distinct(), "node").select("node", "doc_id")
+    found = docs.join(wanted, "doc_id").select("doc_id", "node", "text", F.xxhash64("text").alias("h"))
+    texts = found.dropDuplicates(["doc_id", "node", "h"]).select("node", "text").checkpoint()
+    links = similar_pairs(pairs, texts).checkpoint()
     more = similar_pairs(open_pairs(heaps, nodes, connected_components(links)), texts)
     components = connected_components(links.union(more))
 

@@ -66,6 +66,14 @@ def test_odd_rows(spark):
     assert jaccard_join.similarity_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_repeated_ids_with_other_texts_make_no_false_link(spark):
+    words = [f"w{i}" for i in range(40)]
+    other = [f"v{i}" for i in range(40)]
+    rows = [(1, " ".join(words)), (1, " ".join(other)), (2, " ".join(words[1:])), (3, " ".join(other[1:])), (4, None), (1, None)]
+    got = jaccard_join.similarity_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r) for r in got) == brute_force(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3), (300, 299), (299, 300)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
