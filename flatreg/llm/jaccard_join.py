@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatreg.llm.components import connected_components
@@ -36,6 +36,8 @@ SIMILAR = (3, 4)
 SMALL = 64
 #: Signatures sorted by one task, about.
 BUCKET_ROWS = 4_000_000
+#: How many of a node's earlier heaps are kept with it, to pass over pairs found there.
+EARLIER = 8
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -219,16 +221,26 @@ def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a signature but no component, and may be similar by size and parity."""
+    """Pairs of nodes that share a signature but no component, and may be similar by size and parity.
+
+    Two nodes often meet in many heaps. A pair is passed over where one of the last
+    heaps before this one held both, so the first heap that both are in always finds it.
+    """
     placed = heaps.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("heap").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("heap")
-    rows = placed.join(split, "heap").join(nodes, "node").select("heap", "node", "component", "n_shingles", "parity")
+    before = Window.partitionBy("node").orderBy("heap").rowsBetween(-EARLIER, -1)
+    marked = placed.join(split, "heap").withColumn("earlier", F.collect_list("heap").over(before))
+    rows = marked.join(nodes, "node").select("heap", "node", "component", "earlier", "n_shingles", "parity")
 
     def cross(heap: pa.Table) -> pa.Table:
         node, component = heap.column("node").to_numpy(), heap.column("component").to_numpy()
+        # filled up with the node's own number, which no other node has
+        earlier = np.array([(x + [n] * EARLIER)[:EARLIER] for x, n in zip(heap.column("earlier").to_pylist(), node.tolist(), strict=True)], np.int64)
         found = [np.empty((0, 2), np.int64)]
         for i, _, near in differences(heap):
-            others = node[near & (component != component[i]) & (node > node[i])]
+            others = np.flatnonzero(near & (component != component[i]) & (node > node[i]))
+            met = (earlier[others][:, :, None] == earlier[i]).any(axis=(1, 2))
+            others = node[others[~met]]
             found.append(np.column_stack([np.full(len(others), node[i]), others]))
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
