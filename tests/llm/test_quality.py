@@ -6,10 +6,7 @@ from flatreg.llm import quality
 
 
 def test_held_out_labels(spark, data_root):
-    """Trained on four fifths of the labels, the classifier agrees with most of the rest.
-
-    Toxic documents are counted in English only: the other languages have too few labels to learn their words from.
-    """
+    """Trained on four fifths of the labels, the classifier agrees with most of the rest, and finds toxic documents in every language."""
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     shown = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) > 0
     judged = quality.judge(docs, labels.where(shown)).select("doc_id", "lang", "unfit")
@@ -17,8 +14,10 @@ def test_held_out_labels(spark, data_root):
     rows = judged.join(labels.where(~shown), "doc_id").select(unfit, (F.col("unfit") >= 0.5).alias("rejected"), "toxic", "lang").collect()
     assert len(rows) > 100
     assert sum(r.bad == r.rejected for r in rows) >= 0.93 * len(rows)
-    toxic = [r for r in rows if r.toxic == 1 and r.lang == "en"]
-    assert sum(r.rejected for r in toxic) >= 0.9 * len(toxic)
+    toxic = [r for r in rows if r.toxic == 1]
+    found = {lang: (sum(r.rejected for r in toxic if r.lang == lang), sum(r.lang == lang for r in toxic)) for lang in {r.lang for r in toxic}}
+    assert sum(r.rejected for r in toxic) >= 0.9 * len(toxic), found
+    assert all(n >= 0.8 * total for n, total in found.values()), found
 
 
 def sample(spark):
