@@ -1,19 +1,16 @@
-"""Benchmark decontamination by rare n-gram seeds and local alignment.
+"""Benchmark decontamination by shared n-grams and local alignment.
 
-Word n-grams of the test items are counted in all documents. An n-gram that
-some document holds is a seed unless it is much more common than its neighbours in the
-item, so each part of an item has seeds, and set phrases are none. An edit takes away
-the n-grams it touches; those beside it are about as rare and still
-lead to the copy. Where a document holds a seed, the item is aligned with the
-words around it by the Smith-Waterman method, which finds edited and
-paraphrased copies too. The score is 1 for a whole copy.
+Every word n-gram of a test item is a seed, however common it is: a copy
+that many documents repeat makes its own n-grams common. Where a document holds a seed, and enough
+of the item's words around it for a copy, the item is aligned with those words
+by the Smith-Waterman method, which finds edited and paraphrased copies too.
+The score is 1 for a whole copy.
 
 Test items are taken in blocks of bounded size, and each block is sent to all tasks.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,10 +21,8 @@ from pyspark.sql import types as T
 
 from flatreg.llm.words import SIGNS, gram_hashes, word_hashes
 
-#: Words in a seed, the neighbouring n-grams it is compared with, and how many times as common as the rarest it may be.
+#: Words in a seed.
 SEED_WORDS = 3
-NEIGHBOURS = 4
-COMMON = 2
 MISMATCH = GAP = 0.5
 #: Share of the full score from which a passage counts as a copy.
 LEAK_SCORE = 0.5
@@ -38,48 +33,56 @@ TABLE = np.uint64((1 << 20) - 1)
 
 
 class Benchmark:
-    """Test items as hashes of their words, with the places of their n-grams."""
+    """Test items as numbers of their words, with the places of their n-grams."""
 
     def __init__(self, items: list[tuple[object, str]]):
         self.ids = [item for item, _ in items]
-        self.items = [word_hashes(text.lower(), SIGNS) for _, text in items]
-        self.grams = [gram_hashes(words, SEED_WORDS) for words in self.items]
-        self.expect(np.unique(np.concatenate([np.empty(0, np.uint64), *self.grams])))
-
-    def expect(self, grams: np.ndarray) -> None:
-        """Set the n-grams to look for, sorted, with a table that rules out most others at once."""
-        self.known = grams
+        hashed = [word_hashes(text.lower(), SIGNS) for _, text in items]
+        self.sizes = np.array([len(words) for words in hashed], np.int64)
+        self.vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *hashed]))
+        self.items = [np.searchsorted(self.vocabulary, words) for words in hashed]
+        grams = [gram_hashes(words, SEED_WORDS) for words in hashed]
+        every = np.concatenate([np.empty(0, np.uint64), *grams])
+        order = np.argsort(every, kind="stable")
+        self.seeds = every[order]
+        self.item = np.repeat(np.arange(len(grams)), [len(x) for x in grams])[order]
+        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(x)) for x in grams)])[order]
+        # rules out most other n-grams at once
         self.possible = np.zeros(1 << 20, bool)
-        self.possible[grams & TABLE] = True
+        self.possible[self.seeds & TABLE] = True
 
-    def found(self, grams: np.ndarray) -> np.ndarray:
-        """Places in `grams` of n-grams that are looked for."""
+    def windows(self, grams: np.ndarray) -> list[tuple[int, int]]:
+        """Items that share an n-gram with the text, and which stretch of the item's length the copy would begin in."""
         at = np.flatnonzero(self.possible[grams & TABLE])
-        return at[self.known[np.minimum(np.searchsorted(self.known, grams[at]), len(self.known) - 1)] == grams[at]] if len(at) else at
-
-    def choose_seeds(self, documents: dict[int, int]) -> None:
-        """Look only for n-grams that are rare beside their neighbours; `documents` counts those that hold one."""
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
-        for item, grams in enumerate(self.grams):
-            held = [(i, documents[gram]) for i, gram in enumerate(grams.tolist()) if gram in documents]
-            near = [held[i : i + NEIGHBOURS] for i in range(max(1, len(held) - NEIGHBOURS + 1))]
-            for i in {i for some in near for i, n in some if n <= COMMON * min(n for _, n in some)}:
-                self.seeds.setdefault(int(grams[i]), []).append((item, i))
-        self.expect(np.array(sorted(self.seeds), np.uint64))
+        first, last = (np.searchsorted(self.seeds, grams[at], side) for side in ("left", "right"))
+        n = last - first
+        seed = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item = self.item[seed]
+        # the seeds of one copy put its beginning at nearly the same word, so they share a window
+        nth = (np.repeat(at, n) - self.place[seed]) // self.sizes[item]
+        both = np.unique(item << 32 | nth + 1)
+        return list(zip((both >> 32).tolist(), ((both & (1 << 32) - 1) - 1).tolist(), strict=True))
 
     def leaks(self, text: str) -> dict[int, float]:
         """The items that the text copies, with the best score of each."""
-        words = word_hashes(text.lower(), SIGNS)
-        grams = gram_hashes(words, SEED_WORDS)
-        windows = set()
-        for at in self.found(grams).tolist():
-            for item, place in self.seeds[int(grams[at])]:
-                # the seeds of one copy put its beginning at nearly the same word, so they share a window
-                windows.add((item, (at - place) // len(self.items[item])))
+        hashed = word_hashes(text.lower(), SIGNS)
         best: dict[int, float] = {}
+        if not (windows := self.windows(gram_hashes(hashed, SEED_WORDS))):
+            return best
+        # words that no item has get the number after the last
+        words = np.searchsorted(self.vocabulary, hashed)
+        words[self.vocabulary[np.minimum(words, len(self.vocabulary) - 1)] != hashed] = len(self.vocabulary)
+        present = np.zeros(len(self.vocabulary) + 1, bool)
         for item, nth in windows:
-            size = len(self.items[item])
-            score = alignment(self.items[item], words[max(0, (nth - 1) * size) : max(0, (nth + 3) * size)]) / size
+            own, size = self.items[item], len(self.items[item])
+            near = words[max(0, (nth - 1) * size) : max(0, (nth + 3) * size)]
+            # no alignment scores more than the item's words that occur there at all
+            present[near] = True
+            most = np.count_nonzero(present[own])
+            present[near] = False
+            if most < LEAK_SCORE * size or most <= best.get(item, 0) * size:
+                continue
+            score = alignment(own, near) / size
             if score >= LEAK_SCORE and score > best.get(item, 0):
                 best[item] = score
         return best
@@ -97,27 +100,13 @@ def alignment(item: np.ndarray, words: np.ndarray) -> float:
     return float(best)
 
 
-def prepared_blocks(docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str) -> Iterator:
-    """Broadcast blocks of test items with their seeds chosen."""
+def prepared_blocks(docs: DataFrame, benchmark: DataFrame, item_id: str, item_text: str) -> Iterator:
+    """Broadcast blocks of test items."""
     rows = benchmark.select(F.col(item_id).alias("item"), F.coalesce(F.col(item_text), F.lit("")).alias("text")).distinct()
     blocks = -(-rows.count() // BLOCK_ITEMS)
     for block in range(blocks):
         chosen = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        items = Benchmark(sorted(map(tuple, chosen), key=str))
-        sent = docs.sparkSession.sparkContext.broadcast(items)
-
-        def tally(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            own = sent.value
-            for batch in batches:
-                held = Counter()
-                for value in batch.column(0):
-                    grams = gram_hashes(word_hashes((value.as_py() or "").lower(), SIGNS), SEED_WORDS)
-                    held.update(set(grams[own.found(grams)].view(np.int64).tolist()))
-                yield pa.RecordBatch.from_pydict({"gram": pa.array(list(held), pa.int64()), "n": pa.array(list(held.values()), pa.int64())})
-
-        counts = docs.select(text).mapInArrow(tally, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        items.choose_seeds({r["gram"] % 2**64: r["n"] for r in counts.collect()})
-        yield docs.sparkSession.sparkContext.broadcast(items)
+        yield docs.sparkSession.sparkContext.broadcast(Benchmark(sorted(map(tuple, chosen), key=str)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -130,7 +119,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = T.StructType([narrow.schema["doc_id"], T.StructField("item_id", benchmark.schema[item_id].dataType), T.StructField("score", T.DoubleType())])
     found = docs.sparkSession.createDataFrame([], schema)
-    for sent in prepared_blocks(narrow, benchmark, "text", item_id, item_text):
+    for sent in prepared_blocks(narrow, benchmark, item_id, item_text):
 
         def report(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             own = sent.value
@@ -156,6 +145,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
         return keep
 
     kept = docs
-    for sent in prepared_blocks(docs, benchmark, text, item_id, item_text):
+    for sent in prepared_blocks(docs, benchmark, item_id, item_text):
         kept = kept.mapInArrow(kept_by(sent), docs.schema)
     return kept

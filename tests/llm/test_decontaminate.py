@@ -34,6 +34,14 @@ def test_exact_and_edited_copies_are_found(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*range(2, 60, 3), 98, 99})
 
 
+def test_repeated_edited_copies_are_found_beside_an_exact_one(spark):
+    item = [f"w{i}" for i in range(15)]
+    edited = [f"x{i}" if i in (5, 11) else word for i, word in enumerate(item)]
+    docs = [(0, " ".join(item))] + [(i, f"before {' '.join(edited)} after") for i in range(1, 30)]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: r.score for r in got.collect()} == {0: 1.0} | {i: 12 / 15 for i in range(1, 30)}
+
+
 def test_blocks_of_items_give_the_same_result(spark, monkeypatch):
     items, docs, want = corpus()
     monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 25)
