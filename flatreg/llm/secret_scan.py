@@ -36,7 +36,18 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Encodings from the smallest alphabet to the largest, each in its own order.
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", LETTERS + "234567", LETTERS + LETTERS.lower() + "0123456789", LETTERS + LETTERS.lower() + "0123456789+/", LETTERS + LETTERS.lower() + "0123456789-_")
+DIGITS = "0123456789"
+ALPHABETS = (
+    DIGITS + "abcdef",
+    DIGITS + "ABCDEF",
+    LETTERS + "234567",
+    LETTERS.lower() + "234567",
+    LETTERS + DIGITS,
+    LETTERS.lower() + DIGITS,
+    LETTERS + LETTERS.lower() + DIGITS,
+    LETTERS + LETTERS.lower() + DIGITS + "+/",
+    LETTERS + LETTERS.lower() + DIGITS + "-_",
+)
 
 #: Share of random strings allowed among those discarded as ordinary, and steps of the p-value histogram for each power of ten.
 MISSED = 0.01
@@ -96,7 +107,9 @@ def correlation(codes: list[int]) -> float:
 def randomness(string: str) -> float | None:
     """P-value of the string as uniform draws from its inferred alphabet; None if it has none, or digits only."""
     used = set(string)
-    alphabet = next((a for a in ALPHABETS if used <= set(a)), None)
+    # small letters alone are a long word, not a key that happens to have no digit
+    wordlike = string.isalpha() and string.islower()
+    alphabet = next((a for a in ALPHABETS if used <= set(a) and not (wordlike and a.islower())), None)
     if alphabet is None or string.isdigit():
         return None
     codes = [alphabet.index(x) for x in string]
