@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatreg.llm import bpe, decontaminate, html_text, jaccard_join, neighbours, quality, secret_scan, sharding, token_counts, url_filter
+from flatreg.llm import bpe, conversation_trie, decontaminate, html_text, jaccard_join, neighbours, quality, secret_scan, sharding, token_counts, url_filter
 
 #: Sites that are blocked or allowed whatever their URL holds.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -65,3 +65,9 @@ def fit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents that the quality classifier keeps, with their probabilities."""
     kept = quality.keep_fit(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
     return kept.select("doc_id", "source", "lang", "evidence", "site_rate", "unfit")
+
+
+def conversation_beginnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trie of conversations whose first 0 to 5 turns, by their id, are those of the first conversation of their hundred."""
+    base = F.col("conv_id") - F.col("conv_id") % 100
+    return conversation_trie.prefix_trie(read(spark, base_dir, "conversations"), base, F.crc32(F.col("conv_id").cast("string")) % 6, longest_head=5)
