@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatreg.llm import bpe, conversation_trie, decontaminate, html_text, jaccard_join, neighbours, quality, secret_scan, sharding, token_counts, url_filter
+from flatreg.llm import bpe, conversation_trie, decontaminate, html_text, jaccard_join, languages, neighbours, quality, secret_scan, sharding, token_counts, url_filter
 
 #: Sites that are blocked or allowed whatever their URL holds.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -71,3 +71,10 @@ def conversation_beginnings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trie of conversations whose first 0 to 5 turns, by their id, are those of the first conversation of their hundred."""
     base = F.col("conv_id") - F.col("conv_id") % 100
     return conversation_trie.prefix_trie(read(spark, base_dir, "conversations"), base, F.crc32(F.col("conv_id").cast("string")) % 6, longest_head=5)
+
+
+def text_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document; a quarter of them, by their ids, teach nothing and so measure the accuracy."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read(spark, base_dir, "documents").withColumn("held_out", held_out)
+    return languages.identify_languages(docs, ~F.col("held_out"), keep=("doc_id", "held_out"))
