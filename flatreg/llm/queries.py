@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatreg.llm import bpe, conversation_trie, decontaminate, html_text, jaccard_join, languages, neighbours, quality, secret_scan, sharding, token_counts, url_filter
+from flatreg.llm import bpe, conversation_trie, decontaminate, html_text, jaccard_join, languages, neighbours, phrases, quality, secret_scan, sharding, token_counts, url_filter
 
 #: Sites that are blocked or allowed whatever their URL holds.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -78,3 +78,8 @@ def text_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = read(spark, base_dir, "documents").withColumn("held_out", held_out)
     return languages.identify_languages(docs, ~F.col("held_out"), keep=("doc_id", "held_out"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return phrases.mine_phrases(read(spark, base_dir, "documents"))
