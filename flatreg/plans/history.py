@@ -1,29 +1,34 @@
 """Resident batch jobs: upsert, rejects, point-in-time state, changes and history.
 
-``upsert_resident_batches`` keeps the owner store as a base snapshot plus
-per-run deltas of accepted rows (see ``upsert_into_store``). A run applies
-every batch after the last recorded one and records it only when its folder
-is complete; a run that stops before the record is simply redone, and
-applying a batch twice changes nothing.
+``upsert_resident_batches`` keeps the owner store as a snapshot plus the rows that
+each run changed (see ``upsert_into_store``). A run is recorded only when its folders
+are complete; one that stops before is simply redone, and applying a batch
+twice changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatreg import specs
 from flatreg.operators import owners, upsert
 from flatreg.plans import loads
 from flatreg.session import checkpoint_root, new_work_dir
 from flatreg.sinks.tables import path_exists
-from flatreg.sources.tables import read_path, read_table
+from flatreg.sources.tables import read_table
 
 # The batch the point-in-time jobs look at when none is given: mid-way through the feed.
 DEFAULT_BATCH = 45
-# Runs after which a keyed store writes a new snapshot.
+# Runs after which a keyed store writes a new snapshot, if their changes make up this share of it.
 COMPACT_EVERY = 8
-PROGRESS_SCHEMA = "run bigint, first_batch bigint, last_batch bigint, path string, kind string"
+COMPACT_SHARE = 0.2
+PROGRESS_SCHEMA = "run bigint, kind string, first_batch bigint, last_batch bigint, rows bigint, taken_back bigint"
+# Rows of the store with the batch they came from; taken_back marks a row that no longer counts.
+CHANGE_SCHEMA = T.StructType([specs.RESIDENT_BATCHES.schema["batch_id"], *specs.RESIDENTS.schema, T.StructField("taken_back", T.BooleanType())])
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -32,6 +37,24 @@ def _inputs(spark: SparkSession, base_dir: str):
     return residents, classified
 
 
+def _runs(spark: SparkSession, store_dir: str) -> list[Row]:
+    """The store's finished runs: one small row each, read on the driver to pick folders."""
+    path = f"{store_dir}/_progress"
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect() if path_exists(spark, path) else []
+
+
+def _record(spark: SparkSession, store_dir: str, *row) -> Row:
+    """Add a finished run; nothing a run wrote counts before that."""
+    added = spark.createDataFrame([row], PROGRESS_SCHEMA)
+    added.coalesce(1).write.mode("append").parquet(f"{store_dir}/_progress")
+    return Row(*[f.name for f in added.schema])(*row)
+
+
+def _folders(spark: SparkSession, store_dir: str, name: str, runs: Iterable[Row], schema: T.StructType) -> DataFrame:
+    paths = [f"{store_dir}/{name}/run={r.run}" for r in runs]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def upsert_into_store(
     spark: SparkSession,
     store_dir: str,
@@ -41,55 +64,79 @@ def upsert_into_store(
 ) -> DataFrame:
     """Apply ``batches`` to the store at ``store_dir``; return its current rows.
 
-    The store keeps all batch rows it has received, one folder per run with
-    those that are new, and snapshots of its state. Its current rows are the
-    newest sound snapshot with all later batches applied. A snapshot is sound as
-    long as no row arrives for a batch it covers. A late row goes back to the
-    snapshot before that batch, so it is applied, or rejects the row it conflicts with,
-    as if it had come in time. Every ``compact_every`` runs a new snapshot is written.
+    Each row of the store carries the batch it came from, and the highest batch of a
+    key wins. So a late row is written like any other, and takes effect only where
+    no later batch has its key. A run writes no more than what it changes:
+
+    - ``received/run=<n>``: batch rows that are new to the store
+    - ``changes/run=<n>``: accepted rows, and rows taken back because a row that came now
+      conflicts with one accepted before; the key's earlier rows are then listed again
+    - ``_quarantine/run=<n>``: rejected rows with their reason
 
-    The ``_progress`` table records each folder once it is complete; a run that
-    stopped before is redone. The store is created from ``residents`` when
-    absent. Rejected rows are quarantined under ``_quarantine/run=<run>``.
+    It reads earlier rows only of the batches in its feed, and all rows only of keys with a row taken back. The
+    current rows are those of the newest snapshot and of the changes since. A new snapshot is
+    written once there are ``compact_every`` runs of changes that make up a fifth of it.
+
+    The ``_progress`` table records each run once it is complete; a run that
+    stopped before is redone. The store is created from ``residents`` when absent.
     """
-    progress = f"{store_dir}/_progress"
-    # One small row per folder; read on the driver to pick the folders.
-    log = spark.read.schema(PROGRESS_SCHEMA).parquet(progress).collect() if path_exists(spark, progress) else []
+    log = _runs(spark, store_dir)
     if not log:
-        first = f"{store_dir}/snapshots/run=0"
-        residents.select(*specs.RESIDENTS.columns).write.mode("overwrite").parquet(first)
-        log = [_record(spark, progress, 0, 0, 0, first, "snapshot")]
+        first = residents.select(F.lit(0).cast("long").alias("batch_id"), *upsert.ROW)
+        first.write.mode("overwrite").parquet(f"{store_dir}/snapshots/run=0")
+        rows = _folders(spark, store_dir, "snapshots", [Row(run=0)], CHANGE_SCHEMA).count()
+        log = [_record(spark, store_dir, 0, "snapshot", 0, 0, rows, 0)]
     run = max(r.run for r in log) + 1
-
-    def received() -> DataFrame:
-        paths = [r.path for r in log if r.kind == "received"]
-        none = spark.createDataFrame([], specs.RESIDENT_BATCHES.schema)
-        return spark.read.schema(specs.RESIDENT_BATCHES.schema).parquet(*paths) if paths else none
-
-    path = f"{store_dir}/received/run={run}"
-    batches.filter("batch_id > 0").select(*specs.RESIDENT_BATCHES.columns).subtract(received()).write.mode("overwrite").parquet(path)
-    new = spark.read.schema(specs.RESIDENT_BATCHES.schema).parquet(path).agg(F.min("batch_id"), F.max("batch_id")).first()
-    if new[0] is not None:
-        log.append(_record(spark, progress, run, new[0], new[1], path, "received"))
-    late = lambda s: any(r.run > s.run and r.first_batch <= s.last_batch for r in log if r.kind == "received")
-    base = max((r for r in log if r.kind == "snapshot" and not late(r)), key=lambda r: r.run)
-    classified = upsert.classify_batches(received().filter(F.col("batch_id") > base.last_batch))
-    if new[0] is not None:
-        upsert.rejected_rows(classified).write.mode("overwrite").parquet(f"{store_dir}/_quarantine/run={run}")
-    current = upsert.apply_batches(read_path(spark, base.path, specs.RESIDENTS), upsert.accepted_rows(classified))
-    if sum(r.kind == "received" and r.run > base.run for r in log) >= compact_every:
-        snapshot = f"{store_dir}/snapshots/run={run}"
-        current.write.mode("overwrite").parquet(snapshot)
-        _record(spark, progress, run, 0, max(r.last_batch for r in log), snapshot, "snapshot")
-        current = read_path(spark, snapshot, specs.RESIDENTS)
-    return current
-
-
-def _record(spark: SparkSession, progress_path: str, *row) -> Row:
-    """Add a row to the progress table and return it."""
-    added = spark.createDataFrame([row], PROGRESS_SCHEMA)
-    added.write.mode("append").parquet(progress_path)
-    return added.first()
+    applied = _apply_feed(spark, store_dir, batches, log, run)
+    if applied:
+        log.append(applied)
+
+    base = max((r for r in log if r.kind == "snapshot"), key=lambda r: r.run)
+    since = [r for r in log if r.kind == "changes" and r.run > base.run]
+    rows = _folders(spark, store_dir, "snapshots", [base], CHANGE_SCHEMA).unionByName(_folders(spark, store_dir, "changes", since, CHANGE_SCHEMA))
+    if any(r.taken_back for r in since):
+        rows = rows.filter("taken_back IS NULL").join(rows.filter("taken_back"), ["batch_id", *upsert.KEY], "left_anti")
+    latest = rows.groupBy(*upsert.KEY).agg(F.max_by(F.struct("batch_id", *upsert.VALUES), "batch_id").alias("_v")).select(*upsert.KEY, "_v.*")
+    if len(since) >= compact_every and sum(r.rows for r in since) >= COMPACT_SHARE * base.rows:
+        latest.write.mode("overwrite").parquet(f"{store_dir}/snapshots/run={run}")
+        latest = _folders(spark, store_dir, "snapshots", [Row(run=run)], CHANGE_SCHEMA)
+        _record(spark, store_dir, run, "snapshot", 0, 0, latest.count(), 0)
+    return latest.select(*specs.RESIDENTS.columns)
+
+
+def _apply_feed(spark: SparkSession, store_dir: str, batches: DataFrame, log: list[Row], run: int) -> Row | None:
+    """Write what a feed changes and record the run; None if the store has all its rows already."""
+    batch = F.coalesce("batch_id", F.lit(0))
+    feed = batches.select(*specs.RESIDENT_BATCHES.columns)
+    first, last = feed.agg(F.min(batch), F.max(batch)).first()
+    if first is None:
+        return None
+    received = lambda runs: _folders(spark, store_dir, "received", runs, specs.RESIDENT_BATCHES.schema)
+    changes = [r for r in log if r.kind == "changes"]
+    known = received([r for r in changes if r.first_batch <= last and r.last_batch >= first]).filter(batch.between(first, last))
+    feed.subtract(known).write.mode("overwrite").parquet(f"{store_dir}/received/run={run}")
+    new = received([Row(run=run)])
+    first, last = new.agg(F.min(batch), F.max(batch)).first()
+    if first is None:
+        return None
+
+    group = ["batch_id", *upsert.KEY]
+    rivals = known.join(new.select(*group), group, "left_semi")
+    judged = upsert.classify_batches(new.unionByName(rivals)).withColumn("reason", F.when(batch < 1, "no_batch").otherwise(F.col("reason")))
+    upsert.rejected_rows(judged).write.mode("overwrite").parquet(f"{store_dir}/_quarantine/run={run}")
+    back = rivals.select(*group).distinct().checkpoint()
+    accepted = upsert.accepted_rows(judged)
+    n_back = back.count()
+    if n_back:
+        # what these keys had before counts again, wherever it is by now
+        keys = back.select(*upsert.KEY).distinct()
+        history = received([*changes, Row(run=run)]).join(keys, upsert.KEY, "left_semi")
+        given = _folders(spark, store_dir, "snapshots", [Row(run=0)], CHANGE_SCHEMA).join(keys, upsert.KEY, "left_semi").select("batch_id", *upsert.ROW)
+        accepted = accepted.unionByName(upsert.accepted_rows(upsert.classify_batches(history.filter("batch_id > 0")))).unionByName(given)
+    rows = accepted.unionByName(back.withColumn("taken_back", F.lit(True)), allowMissingColumns=True)
+    rows.write.mode("overwrite").parquet(f"{store_dir}/changes/run={run}")
+    n = _folders(spark, store_dir, "changes", [Row(run=run)], CHANGE_SCHEMA).count()
+    return _record(spark, store_dir, run, "changes", first, last, n, n_back)
 
 
 def upsert_resident_batches(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:

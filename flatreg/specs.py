@@ -158,6 +158,22 @@ DOCUMENT_SCHEMA = T.StructType(
     + [T.StructField(n, t) for n, t in VEHICLE_COLUMNS if n != "owner_national_id"]
 )
 
+DOCUMENTS = TableSpec(
+    "owner_documents",
+    DOCUMENT_SCHEMA,
+    key=(
+        "owner_city",
+        "owner_district",
+        "owner_national_id",
+        "city",
+        "district",
+        "street",
+        "building_number",
+        "apartment_number",
+        "licence_plate",
+    ),
+)
+
 ALL_TABLES = {
     s.name: s
     for s in (

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -177,6 +178,50 @@ def test_late_rows_end_like_one_run(spark):
     assert any(r.user_name == "late" for r in want)
 
 
+def test_daily_runs_with_late_rows_write_only_what_they_change(spark):
+    """Twenty daily runs, each with rows of earlier days, end like one run over all rows."""
+    rng = random.Random(7)
+    people = [("c", "d", i, "given", None, None) for i in range(400)]
+    residents = spark.createDataFrame(people, specs.RESIDENTS.schema)
+    rows = [(b, T0, "c", rng.choice("de"), rng.randrange(60), rng.choice("xyz"), None, None) for b in range(1, 21) for _ in range(6)]
+    arrivals = [(min(20, r[0] + (rng.randrange(1, 6) if rng.random() < 0.3 else 0)), r) for r in rows]
+    store = tempfile.mkdtemp(prefix="run-")
+    for day in range(1, 21):
+        came = spark.createDataFrame([r for d, r in arrivals if d == day], specs.RESIDENT_BATCHES.schema)
+        current = history.upsert_into_store(spark, store, residents, came)
+    accepted = upsert.accepted_rows(upsert.classify_batches(spark.createDataFrame(rows, specs.RESIDENT_BATCHES.schema)))
+    assert sorted(current.collect()) == sorted(upsert.apply_batches(residents, accepted).collect())
+    runs = spark.read.parquet(f"{store}/_progress").collect()
+    assert any(r.taken_back for r in runs)
+    # the changes of all days are few beside the 400 residents, so these were written once or twice
+    assert sum(r.kind == "snapshot" for r in runs) <= 2
+    assert all(r.rows < 40 for r in runs if r.kind == "changes")
+
+
+def test_a_run_reads_only_the_batches_of_its_feed(spark):
+    store = tempfile.mkdtemp(prefix="run-")
+    row = lambda b: (b, T0, "c", "d", b, "n", None, None)
+    for b in range(1, 5):
+        history.upsert_into_store(spark, store, _residents(spark), spark.createDataFrame([row(b)], specs.RESIDENT_BATCHES.schema))
+    # rows of earlier batches can't be read any more
+    for b in range(1, 4):
+        for name in os.listdir(f"{store}/received/run={b}"):
+            if name.startswith("part-"):
+                with open(f"{store}/received/run={b}/{name}", "wb") as f:
+                    f.write(b"made unreadable for the test")
+    feed = spark.createDataFrame([row(4), row(5)], specs.RESIDENT_BATCHES.schema)
+    assert history.upsert_into_store(spark, store, _residents(spark), feed).count() == 5
+
+
+def test_rows_without_a_batch_are_quarantined(spark):
+    store = tempfile.mkdtemp(prefix="run-")
+    rows = [(0, T0, "c", "d", 1, "n", None, None), (None, T0, "c", "d", 1, "n", None, None), (1, T0, "c", "d", 7, "n", None, None)]
+    feed = spark.createDataFrame(rows, specs.RESIDENT_BATCHES.schema)
+    for _ in range(2):
+        assert history.upsert_into_store(spark, store, _residents(spark), feed).count() == 2
+    assert [r.reason for r in spark.read.parquet(f"{store}/_quarantine/run=1").collect()] == ["no_batch"] * 2
+
+
 def test_store_survives_a_stop_before_its_first_record(spark):
     store = tempfile.mkdtemp(prefix="run-")
     os.makedirs(f"{store}/_progress/_temporary")
