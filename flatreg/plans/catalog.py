@@ -31,7 +31,8 @@ def model_catalog_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_pairs(read_table(spark, base_dir, specs.CAR_MODELS))
 
 
-def _trim_lower(c):
+def trim_lower(c):
+    """Text without white space around it, in lower case by no language's rules."""
     return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
 
 
@@ -65,8 +66,8 @@ def unknown_places(spark: SparkSession, base_dir: str) -> DataFrame:
     unknown = parts[0].unionByName(parts[1])
     canonical = (
         pairs.select(
-            _trim_lower("city").alias("_nc"),
-            _trim_lower("district").alias("_nd"),
+            trim_lower("city").alias("_nc"),
+            trim_lower("district").alias("_nd"),
             F.col("city").alias("canonical_city"),
             F.col("district").alias("canonical_district"),
         )
@@ -74,8 +75,8 @@ def unknown_places(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.min(F.struct("canonical_city", "canonical_district")).alias("_c"))
     )
     return (
-        unknown.withColumn("_nc", _trim_lower("city"))
-        .withColumn("_nd", _trim_lower("district"))
+        unknown.withColumn("_nc", trim_lower("city"))
+        .withColumn("_nd", trim_lower("district"))
         .join(broadcast_if_small(canonical), ["_nc", "_nd"], "left")
         .select(
             "source",

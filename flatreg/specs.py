@@ -21,6 +21,8 @@ class TableSpec:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     max_length: dict[str, int] = field(default_factory=dict)
+    # columns by which a store keeps the table in parts; owner_bucket is worked out from the owner's id
+    part_by: tuple[str, ...] = ("owner_bucket",)
 
     @property
     def columns(self) -> list[str]:
@@ -66,6 +68,7 @@ RESIDENTS = TableSpec(
     _schema(*RESIDENT_COLUMNS),
     key=("city", "district", "user_national_id"),
     required=("city", "district", "user_national_id"),
+    part_by=("city", "district"),
 )
 
 # Relational vehicle table: every column required, plate unique, text up to 255 chars.
@@ -83,6 +86,7 @@ DWELLINGS = TableSpec(
     _schema(*DWELLING_COLUMNS),
     key=("city", "district", "street", "building_number", "apartment_number"),
     required=("city", "district", "street", "building_number", "apartment_number"),
+    part_by=("city", "district"),
 )
 
 RESIDENT_BATCHES = TableSpec(
