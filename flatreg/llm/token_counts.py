@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatreg.session import checkpoint_root
+
 #: Lengths summed together first, so that no task sorts the whole histogram.
 BLOCK = 1024
 
@@ -25,12 +27,15 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     Between two rows a limit L has truncated_tokens = (tokens within the lower
     row) + L * documents_over. Null lengths are not counted; no rows give no rows.
     """
+    checkpoint_root(lengths.sparkSession)
+    # the small histogram is read twice, the texts behind it once
     counts = (
         lengths.where(F.col(length).isNotNull())
         .groupBy(F.col(length).cast("long").alias("length"))
         .agg(F.count("*").alias("documents"))
         .withColumn("tokens", F.col("length") * F.col("documents"))
         .withColumn("block", F.floor(F.col("length") / BLOCK))
+        .checkpoint()
     )
     over = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy()
