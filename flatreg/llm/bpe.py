@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from operator import add
 
 import numpy as np
@@ -111,6 +112,7 @@ def codec(settings: str) -> Codec:
 
 #: Rows turned into Python values at a time.
 ROWS = 1000
+DIGESTS = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
 
 
 def map_column(docs: DataFrame, source: str, into: T.StructField, keep: tuple[str, ...], tokenizer_path: str, convert: Callable[[Codec, pa.Array], pa.Array]) -> DataFrame:
@@ -162,13 +164,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", into:
     return map_column(docs, text, T.StructField(into, T.LongType()), keep, tokenizer_path, counted)
 
 
+def digested(own: Codec, texts: pa.Array) -> pa.Array:
+    """For each text the number of its ids, and digests of the ids and of the text decoded from them."""
+    counts, ids_digests, text_digests = [], [], []
+    for text in texts.to_pylist():
+        ids = own.encode(text or "")
+        counts.append(len(ids))
+        ids_digests.append(sha256(",".join(map(str, ids.tolist())).encode()).hexdigest())
+        text_digests.append(sha256(own.decode(ids).encode()).hexdigest())
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())], DIGESTS.fieldNames())
+
+
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each document's number of tokens, and SHA-256 digests of its ids and of the text decoded from them."""
-    ids = encode_texts(docs, tokenizer_path).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        "token_ids",
-    )
-    texts = decode_texts(ids, tokenizer_path, keep=("doc_id", "n_tokens", "ids_sha256"))
-    return texts.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return map_column(docs, "text", T.StructField("digests", DIGESTS), ("doc_id",), tokenizer_path, digested).select("doc_id", "digests.*")

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 from collections import Counter
@@ -33,6 +34,14 @@ def test_documents_encode_alike(spark, data_root):
     assert [r.token_ids for r in rows] == reference([r.text for r in rows])
 
 
+def test_digests_and_counts_are_those_of_the_whole_text(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = [(i, len(ids), digest(",".join(map(str, ids))), digest(text or "")) for i, (ids, text) in enumerate(zip(reference(ODD), ODD, strict=True))]
+    assert sorted(map(tuple, bpe.encoding_digests(docs, PATH).collect())) == want
+    assert sorted(map(tuple, bpe.count_tokens(docs, PATH, keep=("doc_id",)).collect())) == [w[:2] for w in want]
+
+
 def test_no_rows_and_null_ids(spark):
     assert bpe.encode_texts(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
     ids = spark.createDataFrame([(1, None), (2, [64, 65])], "doc_id long, token_ids array<int>")
