@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatreg.session import checkpoint_root
+from flatreg.session import checkpoint_root, new_work_dir
 
 #: Labelled documents that the regression is trained on, at most, and words that it knows.
 TRAINING_ROWS = 20_000
@@ -33,8 +33,8 @@ VOCABULARY = 1 << 16
 BEGINNINGS = (4, 6)
 #: A class of a language with fewer labels than this weighs less than the others.
 FULL_WEIGHT = 20
-#: Tasks in each of the regression's many steps; the sample is small, so more would only wait for each other.
-TRAINING_PARTS = 8
+#: Tasks in each of the regression's many steps. The sample is small, and up to five send their sums without a shuffle.
+TRAINING_PARTS = 5
 #: Sites sent to all tasks, at most; more are joined by a shuffle.
 SENT_SITES = 100_000
 #: A site's documents count as this many more or fewer at most.
@@ -106,34 +106,42 @@ def site_rates(evidence: DataFrame) -> DataFrame:
     return sections.join(hosts, "_host").select("_host", "_section", section_rate.alias("_site_rate"), F.col("rate").alias("_rate"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", section: str = "lang") -> DataFrame:
+def judge(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", section: str = "lang", keep: tuple[str, ...] | None = None
+) -> DataFrame:
     """The rows with three more columns: `evidence`, `site_rate` and `unfit`, all probabilities.
 
-    Null texts are judged as empty, null hosts and sections as ones of their own.
-    Repeated rows are judged each. `unfit` is at least the probability that the text is
-    toxic. Without labels of both kinds all three are 0. Columns of these names are replaced.
+    `keep` names the columns to return beside these, all if it is not given. Null texts are judged as
+    empty, null hosts and sections as ones of their own. Repeated rows are judged each. `unfit` is
+    at least the probability that the text is toxic. Without labels of both kinds all three are 0.
+    Columns of these names are replaced.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     docs = docs.drop("evidence", "site_rate", "unfit")
+    kept = docs.columns if keep is None else list(keep)
     model, toxic_model = train(docs, labels, doc_id, text, section)
     if model is None:
-        return docs.withColumns({name: F.lit(0.0) for name in ("evidence", "site_rate", "unfit")})
+        return docs.select(*kept, *[F.lit(0.0).alias(name) for name in ("evidence", "site_rate", "unfit")])
     place = {"_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_section": F.coalesce(F.col(section).cast("string"), F.lit(""))}
 
     def scored(rows: DataFrame, by: PipelineModel, name: str, out: str) -> DataFrame:
         return by.transform(rows).withColumn(out, vector_to_array(f"_probability_{name}")[1]).drop("_counts", *(f"_{x}_{name}" for x in ("features", "probability", "raw", "prediction")))
 
-    bodies = with_words(docs.select(F.col(text).alias("_body"), *(c.alias(k) for k, c in place.items())), "_body")
-    rates = site_rates(scored(bodies, model, "unfit", "_evidence")).checkpoint()
-    rates = F.broadcast(rates) if rates.count() <= SENT_SITES else rates
     judged = scored(with_words(docs.withColumns(place), text), model, "unfit", "_evidence")
     judged = scored(judged, toxic_model, "toxic", "_toxicity") if toxic_model else judged.withColumn("_toxicity", F.lit(0.0))
-    judged = judged.drop("_words", "_beginnings").join(rates, ["_host", "_section"])
+    # the sites' rates need all evidence first, so it is written down, and each text is judged once
+    judged = judged.select(*kept, *place, "_evidence", "_toxicity")
+    path = new_work_dir(spark, "evidence")
+    judged.write.option("compression", "zstd").parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    rates = site_rates(judged).checkpoint()
+    judged = judged.join(F.broadcast(rates) if rates.count() <= SENT_SITES else rates, ["_host", "_section"])
     odds = log_odds(F.col("_evidence")) - log_odds(F.col("_rate")) + log_odds(F.col("_site_rate"))
     unfit = F.greatest(1 / (1 + F.exp(-odds)), F.col("_toxicity"))
-    return judged.select(*docs.columns, F.col("_evidence").alias("evidence"), F.col("_site_rate").alias("site_rate"), unfit.alias("unfit"))
+    return judged.select(*kept, F.col("_evidence").alias("evidence"), F.col("_site_rate").alias("site_rate"), unfit.alias("unfit"))
 
 
-def keep_fit(docs: DataFrame, labels: DataFrame, **columns: str) -> DataFrame:
+def keep_fit(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """The judged rows that are more likely fit than unfit."""
-    return judge(docs, labels, **columns).where("unfit < 0.5")
+    return judge(docs, labels, **settings).where("unfit < 0.5")

@@ -63,7 +63,7 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents that the quality classifier keeps, with their probabilities."""
-    kept = quality.keep_fit(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    kept = quality.keep_fit(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"), keep=("doc_id", "source", "lang"))
     return kept.select("doc_id", "source", "lang", "evidence", "site_rate", "unfit")
 
 
