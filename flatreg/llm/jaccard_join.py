@@ -18,7 +18,7 @@ comparison is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -196,6 +196,52 @@ def differences(heap: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield i, differ, near
 
 
+def in_step(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of nodes side by side, how much each two differ at least, and whether they may be similar enough."""
+    sides = [side.column("parity").to_pylist() for side in (left, right)]
+    widths = np.array([[len(x) for x in side] for side in sides])
+    differ = np.zeros(len(left), np.int64)
+    for a, b in np.unique(widths, axis=1).T.tolist():
+        rows = np.flatnonzero((widths[0] == a) & (widths[1] == b))
+        narrow = min(a, b) // 8
+        # slots fold: those that fall together add up
+        bits = [np.bitwise_xor.reduce(np.frombuffer(b"".join([side[i] for i in rows]), np.uint64).reshape(len(rows), -1, narrow), axis=1) for side in sides]
+        differ[rows] = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+    size = left.column("n_shingles").to_numpy() + right.column("n_shingles").to_numpy()
+    return differ, differ * (SIMILAR[0] + SIMILAR[1]) <= (SIMILAR[1] - SIMILAR[0]) * size
+
+
+def each_heap(rows: DataFrame, two: Callable[[pa.Table, pa.Table], pa.Table], more: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """The results for all heaps of rows: of `two` for the many heaps of two nodes, all at once, and of `more` for each larger one."""
+
+    def whole(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        heap = table.column("heap").to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], heap[1:] != heap[:-1]]))
+        sizes = np.diff(np.append(starts, len(heap)))
+        pairs = starts[sizes == 2]
+        if len(pairs):
+            yield from two(table.take(pairs), table.take(pairs + 1)).to_batches()
+        for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
+            yield from more(table.slice(start, size)).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            heap = batch.column("heap").to_numpy()
+            # the last heap may go on in the next batch
+            last = int(np.searchsorted(heap, heap[-1]))
+            if last or held and held[-1].column("heap")[-1].as_py() != heap[0]:
+                yield from whole(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from whole(pa.Table.from_batches(held))
+
+    return rows.repartition("heap").sortWithinPartitions("heap").mapInArrow(run, schema)
+
+
 def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node with the one that looks nearest to it, and with the nearest of smaller number: two pairs (a, b) at most.
 
@@ -212,8 +258,13 @@ def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
         a, b, differ = np.array(found, np.int64).reshape(-1, 3).T
         return pa.table({"a": a, "b": b, "differ": differ})
 
+    def both(left: pa.Table, right: pa.Table) -> pa.Table:
+        differ, near = in_step(left, right)
+        a, b = (side.column("node").to_numpy()[near] for side in (left, right))
+        return pa.table({"a": np.concatenate([a, b]), "b": np.concatenate([b, a]), "differ": np.tile(differ[near], 2)})
+
     rows = heaps.join(nodes, "node").select("heap", "node", "n_shingles", "parity")
-    found = rows.groupBy("heap").applyInArrow(choose, "a long, b long, differ long")
+    found = each_heap(rows, both, choose, "a long, b long, differ long")
     rank = F.struct("differ", "a")
     best = found.groupBy("b").agg(F.min(rank)["a"].alias("any"), F.min(F.when(F.col("a") < F.col("b"), rank))["a"].alias("smaller"))
     pairs = best.select("b", F.explode(F.array("any", "smaller")).alias("a")).where("a is not null")
@@ -232,10 +283,20 @@ def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> Dat
     marked = placed.join(split, "heap").withColumn("earlier", F.collect_list("heap").over(before))
     rows = marked.join(nodes, "node").select("heap", "node", "component", "earlier", "n_shingles", "parity")
 
-    def cross(heap: pa.Table) -> pa.Table:
+    def read(heap: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         node, component = heap.column("node").to_numpy(), heap.column("component").to_numpy()
         # filled up with the node's own number, which no other node has
-        earlier = np.array([(x + [n] * EARLIER)[:EARLIER] for x, n in zip(heap.column("earlier").to_pylist(), node.tolist(), strict=True)], np.int64)
+        earlier = [(x + [n] * EARLIER)[:EARLIER] for x, n in zip(heap.column("earlier").to_pylist(), node.tolist(), strict=True)]
+        return node, component, np.array(earlier, np.int64).reshape(-1, EARLIER)
+
+    def both(left: pa.Table, right: pa.Table) -> pa.Table:
+        (a, a_component, a_earlier), (b, b_component, b_earlier) = read(left), read(right)
+        met = (a_earlier[:, :, None] == b_earlier[:, None, :]).any(axis=(1, 2))
+        found = in_step(left, right)[1] & (a_component != b_component) & ~met
+        return pa.table({"a": np.minimum(a, b)[found], "b": np.maximum(a, b)[found]})
+
+    def cross(heap: pa.Table) -> pa.Table:
+        node, component, earlier = read(heap)
         found = [np.empty((0, 2), np.int64)]
         for i, _, near in differences(heap):
             others = np.flatnonzero(near & (component != component[i]) & (node > node[i]))
@@ -245,7 +306,7 @@ def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> Dat
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
 
-    return rows.groupBy("heap").applyInArrow(cross, "a long, b long").distinct()
+    return each_heap(rows, both, cross, "a long, b long").distinct()
 
 
 def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
