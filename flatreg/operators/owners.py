@@ -195,3 +195,11 @@ def owner_assets(
         OWNER_KEY, (F.col("_o") * F.col("_d")).alias("_l"), "_r"
     )
     return salted_join(with_dwellings, vehicles, OWNER_KEY, ["licence_plate"], skew_rows, counts)
+
+
+def owner_assets_of(ids: DataFrame, residents: DataFrame, dwellings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The documents of the owners whose ``owner_national_id`` is in ``ids``; all tables are cut to them before the join."""
+    named = ids.select(F.col("owner_national_id").alias("user_national_id"))
+    r = residents.join(named, "user_national_id", "left_semi").select(residents.columns)
+    d, v = (t.join(ids, "owner_national_id", "left_semi").select(t.columns) for t in (dwellings, vehicles))
+    return owner_assets(r, d, v)

@@ -39,10 +39,8 @@ class Registry:
     def documents(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
         """The current documents, of all owners or of those whose ``owner_national_id`` is in ``ids``."""
         r, d, v = self.residents.read(spark, specs.RESIDENTS), self.dwellings.read(spark, specs.DWELLINGS), self.vehicles.read(spark, specs.VEHICLES)
-        if ids is not None:
-            r = r.join(ids.withColumnRenamed("owner_national_id", "user_national_id"), "user_national_id", "left_semi").select(r.columns)
-            d, v = (t.join(ids, "owner_national_id", "left_semi").select(t.columns) for t in (d, v))
-        return owners.owner_assets(r, d, v).select(*specs.DOCUMENT_COLUMNS)
+        docs = owners.owner_assets(r, d, v) if ids is None else owners.owner_assets_of(ids, r, d, v)
+        return docs.select(*specs.DOCUMENT_COLUMNS)
 
 
 def run_feeds(registry: Registry, residents: DataFrame, vehicles: DataFrame, dwellings: DataFrame, given_residents: DataFrame) -> None:
