@@ -82,7 +82,8 @@ def nearest_neighbours(
     Every vector is in an index and every query meets every index: both are
     dealt into blocks, and one task searches one block of queries in one block of
     vectors. Null or zero vectors, and those that hold nulls or other than finite
-    numbers, take no part. Repeated rows count once; rows with the query's id are
+    numbers, take no part. Vectors of different lengths have no cosine, so each query
+    finds those of its own length. Repeated rows count once; rows with the query's id are
     never its neighbours. Of equal vectors only the k + 1 smallest ids can be
     among the nearest, so a vector that fills much of the table is cut to those
     first without changing the result.
@@ -92,7 +93,7 @@ def nearest_neighbours(
     def usable(table: DataFrame) -> DataFrame:
         rows = table.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("v"))
         finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & finite & F.exists("v", lambda x: x != 0)).distinct()
+        return rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & finite & F.exists("v", lambda x: x != 0)).distinct().withColumn("length", F.size("v"))
 
     equal = Window.partitionBy("v").orderBy("id")
     kept = usable(vectors).withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= k + 1).drop("nth")
@@ -113,7 +114,7 @@ def nearest_neighbours(
         rows = [(int(q), int(i), float(s)) for q, ids, scores in found for i, s in zip(ids, scores, strict=True)]
         return pa.table({"query_id": pa.array([r[0] for r in rows], pa.int64()), "vec_id": pa.array([r[1] for r in rows], pa.int64()), "score": pa.array([r[2] for r in rows], pa.float64())})
 
-    found = indexed.groupBy("tree", "part").cogroup(sought.groupBy("tree", "part")).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = indexed.groupBy("tree", "part", "length").cogroup(sought.groupBy("tree", "part", "length")).applyInArrow(search, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

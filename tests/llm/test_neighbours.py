@@ -44,3 +44,10 @@ def test_few_and_no_candidates(spark):
     assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 0.0), (2, 2, -1.0)]
     assert neighbours.nearest_neighbours(table.where("vec_id < 0"), table.where("vec_id < 0")).count() == 0
     assert neighbours.nearest_neighbours(table.where("vec_id = 0"), table.where("vec_id = 0")).count() == 0
+
+
+def test_vectors_of_different_lengths(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 0.0, 0.0]), (3, [0.0, 2.0, 0.0]), (4, [5.0]), (5, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (1, 0), (2, 3), (3, 2)}
