@@ -148,3 +148,50 @@ def versions(residents: DataFrame, accepted: DataFrame) -> DataFrame:
         F.col("batch_id").alias("valid_from_batch"),
         F.lead("batch_id").over(w).alias("valid_to_batch"),
     )
+
+
+def move_batches(residents: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The batches in which each id moved, as an ascending array ``moves``; ids that never moved have no row.
+
+    An id moves when a batch gives it a place that it lacks while it has others. Its rows then are those
+    of that batch, so which places it lacks depends on its last move. The batches of an
+    id are therefore followed in order, but only for ids with a place that the store did not have.
+    """
+    one = "user_national_id"
+    places = F.collect_set(F.struct("city", "district"))
+    newcomers = accepted.join(residents.select(*KEY), KEY, "left_anti").select(one).distinct()
+    given = residents.join(newcomers, one, "left_semi").groupBy(one).agg(places.alias("held"))
+    batches = (
+        accepted.join(newcomers, one, "left_semi")
+        .groupBy(one, "batch_id")
+        .agg(places.alias("places"))
+        .groupBy(one)
+        .agg(F.sort_array(F.collect_list(F.struct("batch_id", "places"))).alias("batches"))
+    )
+
+    def follow(state: Column, batch: Column) -> Column:
+        settles = F.size(F.array_except(batch["places"], state["held"])) > 0
+        moved = settles & (F.size(state["held"]) > 0)
+        return F.struct(
+            F.when(settles, batch["places"]).otherwise(state["held"]).alias("held"),
+            F.when(moved, F.array_append(state["moves"], batch["batch_id"])).otherwise(state["moves"]).alias("moves"),
+        )
+
+    nothing = F.expr("array_remove(array(named_struct('city', '', 'district', '')), named_struct('city', '', 'district', ''))")
+    start = F.struct(F.coalesce("held", nothing).alias("held"), F.expr("cast(array() as array<bigint>)").alias("moves"))
+    moves = F.aggregate("batches", start, follow, lambda state: state["moves"])
+    return batches.join(given, one, "left").select(one, moves.alias("moves")).filter(F.size("moves") > 0)
+
+
+def retire_moved(residents: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The store after all batches, where a move ends the id's other rows, and the rows ended.
+
+    ``retired_by_batch`` is null for rows of the store, else the batch of the move. A row that
+    left comes again with the key's next accepted row, and may leave again.
+    """
+    rows = _versions(residents, accepted).join(move_batches(residents, accepted), "user_national_id", "left")
+    following = F.lead("batch_id").over(Window.partitionBy(*KEY).orderBy("batch_id"))
+    left = F.get(F.filter("moves", lambda move: move > F.col("batch_id")), F.lit(0))
+    ended = rows.withColumn("_next", following).withColumn("_left", left)
+    retired = F.when(F.col("_next").isNull() | (F.col("_left") < F.col("_next")), F.col("_left"))
+    return ended.withColumn("retired_by_batch", retired).filter("_next IS NULL OR retired_by_batch IS NOT NULL").select(*ROW, "retired_by_batch")

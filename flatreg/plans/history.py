@@ -219,6 +219,22 @@ def resident_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert.versions(residents, upsert.accepted_rows(classified))
 
 
+def retire_moved_residents(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply all batches so that movers leave their old places; return the store and its archive.
+
+    The store, in ``store_dir``/residents.parquet, holds the rows that migrations should find. Rows that a move
+    left behind are in ``store_dir``/archive.parquet, with the batch that retired them.
+    """
+    store_dir = store_dir or new_work_dir(spark, "moved-residents")
+    checkpoint_root(spark)
+    residents, classified = _inputs(spark, base_dir)
+    rows = upsert.retire_moved(residents, upsert.accepted_rows(classified).checkpoint()).checkpoint()
+    rows.filter("retired_by_batch IS NULL").drop("retired_by_batch").write.mode("overwrite").parquet(f"{store_dir}/residents.parquet")
+    rows.filter("retired_by_batch IS NOT NULL").write.mode("overwrite").parquet(f"{store_dir}/archive.parquet")
+    archive = spark.read.schema(rows.schema).parquet(f"{store_dir}/archive.parquet")
+    return read_table(spark, store_dir, specs.RESIDENTS).withColumn("retired_by_batch", F.lit(None).cast("long")).unionByName(archive)
+
+
 def owner_assets_after_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unfiltered documents over the stores after the intake loads and batch upserts."""
     residents = upsert_resident_batches(spark, base_dir)

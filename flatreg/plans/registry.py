@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatreg import specs
+from flatreg.functions.sizing import broadcast_if_small
 from flatreg.functions.time import FIRST_BATCH_DAY, utc_day
-from flatreg.operators import intake, owners
+from flatreg.operators import intake, owners, requests as req
 from flatreg.plans import history, loads
 from flatreg.session import checkpoint_root, new_work_dir
 from flatreg.sinks.tables import load_once
@@ -115,8 +116,8 @@ def run_registry_days(
     return registry.index.read(spark, specs.DOCUMENTS)
 
 
-def document_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document with the days it was in the index: from ``first_day`` up to ``end_day``, which is null if it still is.
+def _with_days(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The owner rows of all days, dwellings and vehicles, with the days from and to which each counts.
 
     Day 0 is the given tables, day n that of batch n. Vehicles and dwellings stay from the day
     they were accepted; owner rows count as long as their version is valid.
@@ -131,7 +132,32 @@ def document_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
     vehicles = with_start(specs.VEHICLES, specs.VEHICLE_INTAKE, loads.VEHICLE_KEY, "plate", "_vehicle_start")
     dwellings = with_start(specs.DWELLINGS, specs.DWELLING_INTAKE, loads.DWELLING_KEY, "key", "_dwelling_start")
-    docs = owners.owner_assets(history.resident_versions(spark, base_dir), dwellings, vehicles)
+    return history.resident_versions(spark, base_dir), dwellings, vehicles
+
+
+def document_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the days it was in the index: from ``first_day`` up to ``end_day``, which is null if it still is."""
+    docs = owners.owner_assets(*_with_days(spark, base_dir))
     first = F.greatest("owner_valid_from_batch", "_dwelling_start", "_vehicle_start")
     docs = docs.select(*specs.DOCUMENT_COLUMNS, first.alias("first_day"), F.col("owner_valid_to_batch").alias("end_day"))
     return docs.filter("end_day IS NULL OR first_day < end_day")
+
+
+def refresh_requested_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The index after all migration requests, each of which replaces only the documents of the places it selects.
+
+    A request sees the stores as the days before its own left them; an invalid one changes
+    nothing. Whatever earlier requests wrote for a place, the last one that selects it replaces. So
+    owner rows are first cut to those that this request sees, and every document is built once.
+    """
+    versions, dwellings, vehicles = _with_days(spark, base_dir)
+    requests = req.valid_requests(read_table(spark, base_dir, specs.MIGRATION_REQUESTS))
+    places = read_table(spark, base_dir, specs.RESIDENTS).select("city", "district")
+    places = places.union(read_table(spark, base_dir, specs.RESIDENT_BATCHES).select("city", "district")).distinct()
+    seen = F.greatest(F.datediff(utc_day(F.col("received_at")), F.lit(FIRST_BATCH_DAY.date())), F.lit(0))
+    named = req.request_places(requests, places).join(requests.select("request_id", "received_at", seen.alias("day")), "request_id")
+    last = named.groupBy("city", "district").agg(F.max(F.struct("received_at", "request_id", "day")).alias("last"))
+    last = broadcast_if_small(last.select("city", "district", "last.request_id", "last.day"))
+    rows = versions.join(last, ["city", "district"]).filter("valid_from_batch <= day AND (valid_to_batch IS NULL OR valid_to_batch > day)")
+    docs = owners.owner_assets(rows.drop("valid_from_batch", "valid_to_batch"), dwellings, vehicles)
+    return docs.filter("greatest(_dwelling_start, _vehicle_start) <= owner_day").select(*specs.DOCUMENT_COLUMNS, F.col("owner_request_id").alias("request_id"))
