@@ -2,18 +2,19 @@
 
 A document is the set of its five-word shingles. Two documents link when their
 sets have a Jaccard similarity of 0.75 or more. Such sets differ in few
-shingles for their size. If the space of all shingles is cut into more parts than
-that, the two sets are equal in at least one part. So each set
-gets a signature for every part, made of all its shingles there, and similar
-sets share one. Sizes are taken in bands, each with its own number of parts,
-and a set signs for its own band and the next larger one. In sets of 64
-shingles or fewer, parts are single shingles, of which the first quarter in a
-fixed order suffices.
+shingles for their size, so if the space of all shingles is cut into partitions,
+at least one of these holds one difference or none. Each partition is cut into parts,
+and a set signs for every subset that leaves out one part: similar sets share such a
+signature. Sizes are taken in bands, each with its own number of partitions,
+and a set signs for its own band and the next larger one. Small sets, of up to 64
+shingles, would have subsets without any; they sign with single shingles, of which the
+first quarter in a fixed order suffices.
 
 Equal sets are one node from the start. Where several nodes share a
 signature, each is first compared with the two that look nearest to it; only those
 that are then not yet in one component are compared with each other. Every
-comparison is exact.
+comparison is exact. A heap of many nodes is cut into blocks for the first step and into pairs
+of blocks for the second, so no task compares more than two blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatreg.llm.components import connected_components
@@ -34,8 +35,14 @@ SHINGLE = 5
 #: Least similarity, as a ratio of whole numbers.
 SIMILAR = (3, 4)
 SMALL = 64
+#: Parts of each partition; a signature covers all but one of them.
+PARTS = 3
 #: Signatures sorted by one task, about.
 BUCKET_ROWS = 4_000_000
+#: Nodes of a heap that one task compares with each other; larger heaps are cut into blocks of about this size.
+BLOCK = 4096
+#: Nodes of a large heap that are in all of its blocks, to tie them together.
+PIVOTS = 8
 #: How many of a node's earlier heaps are kept with it, to pass over pairs found there.
 EARLIER = 8
 
@@ -69,11 +76,20 @@ def signatures(own: np.ndarray) -> np.ndarray:
         if top > SMALL:
             # sets of up to `top` shingles that are similar enough differ in this many at most
             differ = 2 * top * (SIMILAR[1] - SIMILAR[0]) // (SIMILAR[1] + SIMILAR[0])
-            parts = differ + 1 + (differ + 1) // 6
+            # so at least one of these partitions holds one difference or none, which lies in one of its parts
+            partitions = differ // 2 + 1
+            part = (own >> np.uint64(32)) * np.uint64(PARTS * partitions) >> np.uint64(32)
             # the shingles are sorted, so those of one part stand together
-            part = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            out.append(scattered(np.add.reduceat(scattered(own + MULTIPLIERS[3]), starts) + part[starts] * MULTIPLIERS[4] + np.uint64(top)))
+            sums = np.zeros(PARTS * partitions, np.uint64)
+            sums[part[starts]] = np.add.reduceat(scattered(own + MULTIPLIERS[3]), starts)
+            sums = sums.reshape(-1, PARTS)
+            filled = sums != 0
+            # all parts of a partition but one, each left out in turn
+            subsets = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums
+            held = filled.sum(axis=1, keepdims=True) > filled
+            number = np.arange(sums.size, dtype=np.uint64).reshape(-1, PARTS)
+            out.append(scattered((subsets + number * MULTIPLIERS[4] + np.uint64(top))[held]))
     return np.concatenate(out)
 
 
@@ -107,8 +123,8 @@ def document_nodes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, n_shingles long, node long, parity binary")
 
 
-def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
-    """Nodes that share a signature: (heap, node), each distinct heap once.
+def shared_signatures(docs: DataFrame, buckets: int, block: int) -> DataFrame:
+    """Nodes that share a signature: (heap, node), each distinct heap once, with its number of blocks.
 
     Signatures travel in packets, one for each bucket and batch of documents, so the
     shuffle carries little more than four bytes for each.
@@ -154,10 +170,30 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
         _, once = np.unique(heaps, return_index=True)
         once = once[sizes[once] > 1]
         rows = np.concatenate([np.arange(a, a + n) for a, n in zip(starts[once], sizes[once], strict=True)] or [np.empty(0, np.int64)])
-        return pa.table({"heap": np.repeat(heaps[once].view(np.int64), sizes[once]), "node": nodes[rows]})
+        blocks = np.repeat((-(-sizes[once] // block)).astype(np.int32), sizes[once])
+        return pa.table({"heap": np.repeat(heaps[once].view(np.int64), sizes[once]), "node": nodes[rows], "blocks": blocks, "pivot": rows - np.repeat(starts[once], sizes[once]) < PIVOTS})
 
     packets = docs.select("text").mapInArrow(sign, "bucket int, nodes binary, counts binary, signatures binary")
-    return packets.groupBy("bucket").applyInArrow(match, "heap long, node long").distinct()
+    return packets.groupBy("bucket").applyInArrow(match, "heap long, node long, blocks int, pivot boolean").distinct()
+
+
+def own_block() -> Column:
+    """The block of a node in a heap of several."""
+    return F.pmod(F.hash("node"), "blocks")
+
+
+def each_block(heaps: DataFrame) -> DataFrame:
+    """Large heaps cut into blocks that are heaps of their own, each with the pivots; the others as they are."""
+    blocks = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block()))
+    cut = heaps.where("blocks > 1").withColumn("block", F.explode(blocks)).withColumn("heap", F.xxhash64("heap", "block"))
+    return heaps.where("blocks = 1").select("heap", "node").union(cut.select("heap", "node"))
+
+
+def each_two_blocks(heaps: DataFrame) -> DataFrame:
+    """Large heaps cut into pairs of blocks that are heaps of their own, so every two nodes meet; the others as they are."""
+    cut = heaps.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cut = cut.withColumn("heap", F.xxhash64("heap", F.least("other", own_block()), F.greatest("other", own_block())))
+    return heaps.where("blocks = 1").union(cut.drop("other").select(heaps.columns))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -263,7 +299,7 @@ def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
         a, b = (side.column("node").to_numpy()[near] for side in (left, right))
         return pa.table({"a": np.concatenate([a, b]), "b": np.concatenate([b, a]), "differ": np.tile(differ[near], 2)})
 
-    rows = heaps.join(nodes, "node").select("heap", "node", "n_shingles", "parity")
+    rows = each_block(heaps).join(nodes, "node").select("heap", "node", "n_shingles", "parity")
     found = each_heap(rows, both, choose, "a long, b long, differ long")
     rank = F.struct("differ", "a")
     best = found.groupBy("b").agg(F.min(rank)["a"].alias("any"), F.min(F.when(F.col("a") < F.col("b"), rank))["a"].alias("smaller"))
@@ -281,7 +317,7 @@ def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> Dat
     split = placed.groupBy("heap").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("heap")
     before = Window.partitionBy("node").orderBy("heap").rowsBetween(-EARLIER, -1)
     marked = placed.join(split, "heap").withColumn("earlier", F.collect_list("heap").over(before))
-    rows = marked.join(nodes, "node").select("heap", "node", "component", "earlier", "n_shingles", "parity")
+    rows = each_two_blocks(marked).join(nodes, "node").select("heap", "node", "component", "earlier", "n_shingles", "parity")
 
     def read(heap: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         node, component = heap.column("node").to_numpy(), heap.column("component").to_numpy()
@@ -309,7 +345,7 @@ def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> Dat
     return each_heap(rows, both, cross, "a long, b long").distinct()
 
 
-def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block: int = BLOCK) -> DataFrame:
     """One row for each document: doc_id, n_shingles and component_id.
 
     The component is the smallest doc_id that a chain of links reaches, the
@@ -324,11 +360,12 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
     nodes = keys.where("doc_id is not null and node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity"))
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_ROWS + 1)
-    heaps = shared_signatures(docs.where("doc_id is not null"), buckets).checkpoint()
+    heaps = shared_signatures(docs.where("doc_id is not null"), buckets, block).checkpoint()
 
-    # a node that looks near any other is in one of these pairs, so no other texts are needed
+    # a node that looks near any other is in one of these pairs, or else in a heap of several blocks; no other texts are needed
     pairs = nearest_pairs(heaps, nodes).checkpoint()
-    wanted = nodes.join(pairs.select("a").union(pairs.select("b")).toDF("node").distinct(), "node").select("node", "doc_id")
+    near = pairs.select("a").union(pairs.select("b")).union(heaps.where("blocks > 1").select("node")).toDF("node").distinct()
+    wanted = nodes.join(near, "node").select("node", "doc_id")
     found = docs.join(wanted, "doc_id").select("doc_id", "node", "text", F.xxhash64("text").alias("h"))
     texts = found.dropDuplicates(["doc_id", "node", "h"]).select("node", "text").checkpoint()
     links = similar_pairs(pairs, texts).checkpoint()
