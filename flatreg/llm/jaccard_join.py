@@ -36,7 +36,7 @@ SHINGLE = 5
 SIMILAR = (3, 4)
 SMALL = 64
 #: Parts of each partition; a signature covers all but one of them.
-PARTS = 3
+PARTS = 2
 #: Signatures sorted by one task, about.
 BUCKET_ROWS = 4_000_000
 #: Nodes of a heap that one task compares with each other; larger heaps are cut into blocks of about this size.
