@@ -124,7 +124,7 @@ def document_nodes(docs: DataFrame) -> DataFrame:
 
 
 def shared_signatures(docs: DataFrame, buckets: int, block: int) -> DataFrame:
-    """Nodes that share a signature: (heap, node), each distinct heap once, with its number of blocks.
+    """Nodes that share a signature: (heap, node), each distinct heap once. Heaps of more than `block` nodes have negative numbers.
 
     Signatures travel in packets, one for each bucket and batch of documents, so the
     shuffle carries little more than four bytes for each.
@@ -170,30 +170,37 @@ def shared_signatures(docs: DataFrame, buckets: int, block: int) -> DataFrame:
         _, once = np.unique(heaps, return_index=True)
         once = once[sizes[once] > 1]
         rows = np.concatenate([np.arange(a, a + n) for a, n in zip(starts[once], sizes[once], strict=True)] or [np.empty(0, np.int64)])
-        blocks = np.repeat((-(-sizes[once] // block)).astype(np.int32), sizes[once])
-        return pa.table({"heap": np.repeat(heaps[once].view(np.int64), sizes[once]), "node": nodes[rows], "blocks": blocks, "pivot": rows - np.repeat(starts[once], sizes[once]) < PIVOTS})
+        number = (heaps[once] >> np.uint64(1)).view(np.int64)
+        number = np.where(sizes[once] > block, -1 - number, number)
+        return pa.table({"heap": np.repeat(number, sizes[once]), "node": nodes[rows]})
 
     packets = docs.select("text").mapInArrow(sign, "bucket int, nodes binary, counts binary, signatures binary")
-    return packets.groupBy("bucket").applyInArrow(match, "heap long, node long, blocks int, pivot boolean").distinct()
+    return packets.groupBy("bucket").applyInArrow(match, "heap long, node long").distinct()
 
 
 def own_block() -> Column:
-    """The block of a node in a heap of several."""
+    """The block of a node in a large heap."""
     return F.pmod(F.hash("node"), "blocks")
 
 
-def each_block(heaps: DataFrame) -> DataFrame:
+def large_heaps(heaps: DataFrame, block: int) -> DataFrame:
+    """The number of blocks of each large heap, and its pivots."""
+    some = heaps.where("heap < 0").groupBy("heap", F.pmod(F.hash("node"), F.lit(PIVOTS))).agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot"))
+    return some.groupBy("heap").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"), F.collect_list("pivot").alias("pivots"))
+
+
+def each_block(heaps: DataFrame, large: DataFrame) -> DataFrame:
     """Large heaps cut into blocks that are heaps of their own, each with the pivots; the others as they are."""
-    blocks = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block()))
-    cut = heaps.where("blocks > 1").withColumn("block", F.explode(blocks)).withColumn("heap", F.xxhash64("heap", "block"))
-    return heaps.where("blocks = 1").select("heap", "node").union(cut.select("heap", "node"))
+    blocks = F.when(F.array_contains("pivots", F.col("node")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block()))
+    cut = heaps.where("heap < 0").join(large, "heap").withColumn("block", F.explode(blocks))
+    return heaps.where("heap >= 0").union(cut.select(F.xxhash64("heap", "block"), "node"))
 
 
-def each_two_blocks(heaps: DataFrame) -> DataFrame:
+def each_two_blocks(heaps: DataFrame, large: DataFrame) -> DataFrame:
     """Large heaps cut into pairs of blocks that are heaps of their own, so every two nodes meet; the others as they are."""
-    cut = heaps.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cut = heaps.where("heap < 0").join(large, "heap").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cut = cut.withColumn("heap", F.xxhash64("heap", F.least("other", own_block()), F.greatest("other", own_block())))
-    return heaps.where("blocks = 1").union(cut.drop("other").select(heaps.columns))
+    return heaps.where("heap >= 0").union(cut.select(heaps.columns))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -278,7 +285,7 @@ def each_heap(rows: DataFrame, two: Callable[[pa.Table, pa.Table], pa.Table], mo
     return rows.repartition("heap").sortWithinPartitions("heap").mapInArrow(run, schema)
 
 
-def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
+def nearest_pairs(heaps: DataFrame, large: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node with the one that looks nearest to it, and with the nearest of smaller number: two pairs (a, b) at most.
 
     The first finds the text that many were copied from, the second joins what is left to one tree.
@@ -299,7 +306,7 @@ def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
         a, b = (side.column("node").to_numpy()[near] for side in (left, right))
         return pa.table({"a": np.concatenate([a, b]), "b": np.concatenate([b, a]), "differ": np.tile(differ[near], 2)})
 
-    rows = each_block(heaps).join(nodes, "node").select("heap", "node", "n_shingles", "parity")
+    rows = each_block(heaps, large).join(nodes, "node").select("heap", "node", "n_shingles", "parity")
     found = each_heap(rows, both, choose, "a long, b long, differ long")
     rank = F.struct("differ", "a")
     best = found.groupBy("b").agg(F.min(rank)["a"].alias("any"), F.min(F.when(F.col("a") < F.col("b"), rank))["a"].alias("smaller"))
@@ -307,7 +314,7 @@ def nearest_pairs(heaps: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+def open_pairs(heaps: DataFrame, large: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of nodes that share a signature but no component, and may be similar by size and parity.
 
     Two nodes often meet in many heaps. A pair is passed over where one of the last
@@ -317,7 +324,7 @@ def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> Dat
     split = placed.groupBy("heap").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("heap")
     before = Window.partitionBy("node").orderBy("heap").rowsBetween(-EARLIER, -1)
     marked = placed.join(split, "heap").withColumn("earlier", F.collect_list("heap").over(before))
-    rows = each_two_blocks(marked).join(nodes, "node").select("heap", "node", "component", "earlier", "n_shingles", "parity")
+    rows = each_two_blocks(marked, large).join(nodes, "node").select("heap", "node", "component", "earlier", "n_shingles", "parity")
 
     def read(heap: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         node, component = heap.column("node").to_numpy(), heap.column("component").to_numpy()
@@ -361,15 +368,16 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     nodes = keys.where("doc_id is not null and node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity"))
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_ROWS + 1)
     heaps = shared_signatures(docs.where("doc_id is not null"), buckets, block).checkpoint()
+    large = large_heaps(heaps, block).checkpoint()
 
-    # a node that looks near any other is in one of these pairs, or else in a heap of several blocks; no other texts are needed
-    pairs = nearest_pairs(heaps, nodes).checkpoint()
-    near = pairs.select("a").union(pairs.select("b")).union(heaps.where("blocks > 1").select("node")).toDF("node").distinct()
+    # a node that looks near any other is in one of these pairs, or else in a large heap; no other texts are needed
+    pairs = nearest_pairs(heaps, large, nodes).checkpoint()
+    near = pairs.select("a").union(pairs.select("b")).union(heaps.where("heap < 0").select("node")).toDF("node").distinct()
     wanted = nodes.join(near, "node").select("node", "doc_id")
     found = docs.join(wanted, "doc_id").select("doc_id", "node", "text", F.xxhash64("text").alias("h"))
     texts = found.dropDuplicates(["doc_id", "node", "h"]).select("node", "text").checkpoint()
     links = similar_pairs(pairs, texts).checkpoint()
-    more = similar_pairs(open_pairs(heaps, nodes, connected_components(links)), texts)
+    more = similar_pairs(open_pairs(heaps, large, nodes, connected_components(links)), texts)
     components = connected_components(links.union(more))
 
     placed = keys.drop("parity").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
