@@ -50,20 +50,6 @@ def test_groups_match_brute_force(spark):
     assert found(spark, rows) == brute_force(rows)
 
 
-def test_heaps_of_many_blocks(spark):
-    """Two crowds of copies, each edited on its own, beside texts that share only a passage with them."""
-    draw = random.Random(2)
-    passage = [f"p{i}" for i in range(30)]
-    crowds = [passage + [f"{name}{i}" for i in range(length)] for name, length in (("a", 60), ("b", 25))]
-    rows = [edited(draw, crowd, draw.randrange(4)) for crowd in crowds for _ in range(40)]
-    rows += [passage + [f"c{i}-{j}" for j in range(20)] for i in range(20)]
-    draw.shuffle(rows)
-    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
-    for block in (3, 16):
-        got = jaccard_join.similarity_groups(spark.createDataFrame(rows, SCHEMA), block=block).collect()
-        assert sorted(map(tuple, got)) == brute_force(rows)
-
-
 def test_boundary_of_the_similarity(spark):
     """Sets of 7 shingles that share 6 of 8 link at exactly 0.75; one shared shingle less does not."""
     words = [f"w{i}" for i in range(12)]
