@@ -12,6 +12,7 @@ from flatreg import specs
 from flatreg.functions import requests
 from flatreg.functions.requests import check_request, parse_bytes, split_values
 from flatreg.operators import requests as req
+from flatreg.plans import documents
 from flatreg.sinks import index
 from flatreg.sinks.index import batch_summary, bulk_batches, document_order, read_index, write_index
 
@@ -192,3 +193,13 @@ def test_byte_sizes_follow_one_rule(spark):
         else:
             with pytest.raises(ValueError):
                 requests.parse_bytes(text)
+
+
+def test_index_folder_is_compressed(spark, small_dir):
+    """Documents repeat their owner's text, so plain files would be several times the size."""
+    docs = documents.owner_assets(spark, small_dir)
+    path = tempfile.mkdtemp(prefix="run-") + "/index"
+    write_index(docs, path)
+    assert read_index(spark, path, docs.schema).count() == docs.count()
+    plain = docs.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    assert sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path)) < plain / 3
