@@ -24,19 +24,11 @@ ROW = KEY + VALUES
 
 def classify_batches(batches: DataFrame) -> DataFrame:
     """Distinct batch rows with ``reason``: null_key, key_conflict or null (accepted)."""
-    rows = batches.distinct()
-    conflicts = (
-        rows.filter(all_not_null(KEY))
-        .groupBy("batch_id", *KEY)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= 2)
-    )
-    return rows.join(conflicts, ["batch_id", *KEY], "left").select(
-        *batches.columns,
-        F.when(~all_not_null(KEY), F.lit("null_key"))
-        .when(F.col("_n").isNotNull(), F.lit("key_conflict"))
-        .alias("reason"),
-    )
+    group = ["batch_id", *KEY]
+    # spread by key once, for both steps
+    rows = batches.repartition(*group).distinct()
+    n = F.count(F.lit(1)).over(Window.partitionBy(*group))
+    return rows.withColumn("reason", F.when(~all_not_null(KEY), F.lit("null_key")).when(n >= 2, F.lit("key_conflict")))
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from flatreg import specs
 from flatreg.operators import owners, upsert
 from flatreg.plans import loads
-from flatreg.session import checkpoint_root, new_work_dir
+from flatreg.session import checkpoint_root, new_work_dir, staged
 from flatreg.sinks.tables import path_exists
 from flatreg.sources.tables import read_table
 
@@ -237,7 +237,8 @@ def retire_moved_residents(spark: SparkSession, base_dir: str, store_dir: str |
 
 def owner_assets_after_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unfiltered documents over the stores after the intake loads and batch upserts."""
-    residents = upsert_resident_batches(spark, base_dir)
+    # read twice by the join: for the hot owners, and for their rows
+    residents = staged(upsert_resident_batches(spark, base_dir), "residents")
     dwellings = loads.load_dwelling_intake(spark, base_dir)
     vehicles = loads.load_vehicle_intake(spark, base_dir)
     return owners.owner_assets(residents, dwellings, vehicles)
