@@ -6,9 +6,11 @@ a longest common subsequence, and shared lines go. Copies of the page itself are
 passed over in this, for they would take its text along with the frame. Elements
 that never hold main text (menus, footers, adverts, forms) are left out beforehand.
 
-Lines inside an `article` or `main` element are known to be content and are not
-compared, for real articles do repeat each other's paragraphs. Where a page
-has such lines, they are its main text; elsewhere it is what the comparison leaves.
+Every page is compared. What the comparison leaves is its main text, together with the
+shared lines that stand inside an `article` or `main` element: these are known to be
+content, for real articles do repeat each other's paragraphs. So a title above its article
+stays, and a frame around it goes. Where no other page tells what the frame is, the text is
+that of the article, or all text if there is none.
 The header of an article is part of it, as it holds the title; that of a page is not.
 """
 
@@ -28,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatreg.session import checkpoint_root, new_work_dir
+from flatreg.session import checkpoint_root, new_work_dir, staged
 
 #: How many pages before and after a page, by path, may be compared with it.
 REACH = 4
@@ -200,40 +202,44 @@ def common_lines(a: list[int], b: list[int]) -> set[int]:
     return found
 
 
-def own_lines(page: dict, others: list[dict]) -> list[int]:
+def own_lines(page: dict, others: list[dict]) -> set[int] | None:
     """The places of the page's lines that its nearest page doesn't share.
 
     Pages that share nothing tell nothing of the frame, and copies are
-    passed over. If no other page is left, all lines stay.
+    passed over. None if no other page is left.
     """
     near = sorted(others, key=lambda x: (-len(commonprefix([x["path"], page["path"]])), abs(x["place"] - page["place"]), x["place"]))
     for other in near:
         shared = common_lines(page["marks"], other["marks"])
         if 0 < sum(page["sizes"][i] for i in shared) < COPY * sum(page["sizes"]):
-            return [i for i in range(len(page["marks"])) if i not in shared]
-    return list(range(len(page["marks"])))
+            return set(range(len(page["marks"]))) - shared
+    return None
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Each page with its main text if an article holds it, or else its lines; and a number and length for each line."""
+    """Each page with its text by structure alone, and what the comparison needs: a number and length for each line, and whether an article holds it.
+
+    Its lines are there, too, unless all of them are inside an article, for then the text has them all.
+    """
 
     def read(html: str | None) -> tuple:
-        lines = page_lines(html or "")
-        article = [line for line, inside in lines if inside]
-        marks = np.frombuffer(b"".join(blake2b(line.encode(), digest_size=8).digest() for line, _ in lines), np.int64)
-        content = blake2b(marks.tobytes(), digest_size=16, key=b"article" if article else b"").digest()
-        return " ".join(article) if article or not lines else None, None if article else [line for line, _ in lines], marks, [len(line) for line, _ in lines], content
+        found = page_lines(html or "")
+        lines, inside = [line for line, _ in found], [held for _, held in found]
+        marks = np.frombuffer(b"".join(blake2b(line.encode(), digest_size=8).digest() for line in lines), np.int64)
+        content = blake2b(marks.tobytes(), digest_size=16, key=blake2b(bytes(inside)).digest()).digest()
+        text = " ".join(line for line, held in found if held or not any(inside))
+        return text, None if all(inside) else lines, marks, [len(line) for line in lines], inside, content
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+        types = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary()]
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 found = zip(*(read(value.as_py()) for value in part.column("html")), strict=True)
                 made = [pa.array(values, kind) for values, kind in zip(found, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:4], *made], ["page_id", "url", "host", "path", "text", "lines", "marks", "sizes", "content"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], *made], ["page_id", "url", "host", "path", "text", "lines", "marks", "sizes", "inside", "content"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    schema = f"page_id {kind}, url string, host string, path string, text string, lines array<string>, marks array<long>, sizes array<int>, content binary"
+    schema = f"page_id {kind}, url string, host string, path string, text string, lines array<string>, marks array<long>, sizes array<int>, inside array<boolean>, content binary"
     return pages.select("page_id", "url", "host", "path", "html").mapInArrow(parse, schema)
 
 
@@ -248,19 +254,21 @@ def in_order(pages: DataFrame, *order: str) -> DataFrame:
 
 
 def compared_pages(stored: DataFrame) -> DataFrame:
-    """host, content and the places of the lines to keep, for the pages without an article; copies on a host are one row."""
+    """host, content and the places of the lines to keep, for the pages whose text by structure the comparison changes; copies on a host are one row."""
 
     def compare(block: pa.Table) -> pa.Table:
         rows, found = block.sort_by("place").to_pylist(), []
         for i, page in enumerate(rows):
-            if page["open"] and page["place"] // BLOCK == page["block"]:
-                others = [x for x in rows[max(0, i - REACH) : i] + rows[i + 1 : i + 1 + REACH] if x["host"] == page["host"]]
-                found.append({"host": page["host"], "content": page["content"], "kept": own_lines(page, others)})
+            if page["place"] // BLOCK != page["block"]:
+                continue
+            own = own_lines(page, [x for x in rows[max(0, i - REACH) : i] + rows[i + 1 : i + 1 + REACH] if x["host"] == page["host"]])
+            inside = page["inside"]
+            kept = [k for k, held in enumerate(inside) if held or own is not None and k in own]
+            if own is not None and kept != [k for k, held in enumerate(inside) if held or not any(inside)]:
+                found.append({"host": page["host"], "content": page["content"], "kept": kept})
         return pa.Table.from_pylist(found, pa.schema([("host", pa.string()), ("content", pa.binary()), ("kept", pa.list_(pa.int32()))]))
 
-    hosts = stored.where("text is null").select("host").distinct()
-    sites = stored.join(hosts, "host", "left_semi").groupBy("host", "content")
-    pages = sites.agg(F.min("path").alias("path"), F.first("marks").alias("marks"), F.first("sizes").alias("sizes"), F.first(F.isnull("text")).alias("open"))
+    pages = stored.groupBy("host", "content").agg(F.min("path").alias("path"), *[F.first(c).alias(c) for c in ("marks", "sizes", "inside")])
     # the pages next to a block go to it too
     blocks = F.array_distinct(F.transform(F.array(*map(F.lit, (-REACH, 0, REACH))), lambda x: F.floor((F.col("place") + x) / BLOCK)))
     placed = in_order(pages, "host", "path", "content").withColumn("block", F.explode(blocks))
@@ -272,8 +280,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
     A null page gives an empty text. Pages without a URL count as one host.
     A page is compared with the nearest of the four different pages before and after it in
-    the order of their paths. Where these are all copies of it, or there are none, all its
-    text stays. Equal pages of a host have equal texts. Other columns are not read.
+    the order of their paths. Where these are all copies of it, or there are none, its
+    article stays, or all its text if it has none. Equal pages of a host have equal texts. Other columns are not read.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
@@ -283,10 +291,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     folder = f"{new_work_dir(spark, 'pages')}/parsed"
     parsed_pages(named.select("page_id", "url", F.lower(part(1)).alias("host"), part(2).alias("path"), "html")).write.parquet(folder)
     stored = spark.read.parquet(folder)
-    texts = stored.where("text is not null").select("page_id", "url", "text")
-    unread = stored.where("text is null")
-    if not unread.isEmpty():
-        chosen = F.array_join(F.transform("kept", lambda i: F.get("lines", i)), " ")
-        rest = unread.select("page_id", "url", "host", "content", "lines").join(compared_pages(stored), ["host", "content"])
-        texts = texts.union(rest.select("page_id", "url", chosen.alias("text")))
+    # small where articles have the say, so that texts then need no shuffle
+    changed = staged(compared_pages(stored), "changed-pages")
+    chosen = F.array_join(F.transform("kept", lambda i: F.get("lines", i)), " ")
+    texts = stored.join(changed, ["host", "content"], "left").select("page_id", "url", F.when(F.isnull("kept"), F.col("text")).otherwise(chosen).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -39,6 +39,14 @@ def test_pages_without_article_lose_what_their_neighbour_shares(spark):
     assert texts(spark, rows) == {i: f"Story number {i} It ends {i} times" for i in range(4)}
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    """Their own title stands outside the article, and two articles share a paragraph."""
+    page = "<div>Shop of the town</div><h1>Title {0}</h1><article><p>Story number {0} is told here</p><p>Both say this</p></article><div>All rights reserved</div>"
+    rows = [(i, f"http://a.com/{i}", page.format(i)) for i in range(3)] + [(3, "http://b.com/3", page.format(3))]
+    want = {i: f"Title {i} Story number {i} is told here Both say this" for i in range(3)}
+    assert texts(spark, rows) == want | {3: "Story number 3 is told here Both say this"}
+
+
 def test_left_out_end_of_head():
     pages = {
         "<html><head><title>t</title><body><article><p>Hi there</p></article>": "Hi there",
