@@ -30,7 +30,9 @@ SAMPLE_EVERY = 16
 FIELD_BITS = 26
 #: Letters of one language that are counted together, and turned into numbers at a time.
 COUNTED_LENGTH = 1 << 22
-SLICE_LENGTH = 1 << 20
+SLICE_LENGTH = 1 << 18
+#: Counts that a task hands to Spark at a time. Both sides hold them outside Spark's heap.
+HANDED_ROWS = 1 << 15
 #: Parts of a language's phrases that are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 
@@ -108,24 +110,26 @@ def counted(lang: str, texts: list[str], fields: list[np.ndarray], single: bool)
                 whole &= both if i == 0 else ~both
             triples.append((word[:-2][whole], word[1:-1][whole], word[2:][whole]))
 
-    def rows(*runs: np.ndarray, found: tuple[np.ndarray, np.ndarray], texts: list[str] | None = None) -> pa.RecordBatch:
-        first, n = found
-        numbers = [pa.array(run[first].view(np.int64)) for run in runs] + [pa.nulls(len(n), pa.int64())] * (3 - len(runs))
-        named = [pa.array([lang] * len(n)), pa.array(texts)] if texts else [pa.nulls(len(n), pa.string())] * 2
-        return pa.RecordBatch.from_arrays([*numbers, *named, pa.array(n)], NAMES)
+    def rows(*runs: np.ndarray, found: tuple[np.ndarray, np.ndarray], spelt: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(found[0]), HANDED_ROWS):
+            first, n = (column[i : i + HANDED_ROWS] for column in found)
+            numbers = [pa.array(run[first].view(np.int64)) for run in runs] + [pa.nulls(len(n), pa.int64())] * (3 - len(runs))
+            named = [pa.nulls(len(n), pa.string())] * 2
+            if spelt:
+                at, length = (column[first].tolist() for column in spelt)
+                named = [pa.array([lang] * len(n)), pa.array([raw[s : s + n].decode() for s, n in zip(at, length, strict=True)])]
+            yield pa.RecordBatch.from_arrays([*numbers, *named, pa.array(n)], NAMES)
 
     if single:
         word, start, length = map(np.concatenate, (words, starts, lengths)) if words else [np.empty(0, np.uint64)] * 3
         if len(word):
-            found = np.unique(word, return_index=True, return_counts=True)[1:]
-            spelt = [raw[s : s + n].decode() for s, n in zip(start[found[0]].tolist(), length[found[0]].tolist(), strict=True)]
-            yield rows(word, found=found, texts=spelt)
+            yield from rows(word, found=np.unique(word, return_index=True, return_counts=True)[1:], spelt=(start, length))
             none = pa.nulls(1, pa.int64())
             yield pa.RecordBatch.from_arrays([none, none, none, pa.array([lang]), pa.nulls(1, pa.string()), pa.array([len(word)])], NAMES)
     for runs in (pairs, triples):
         if any(len(run[0]) for run in runs):
             together = [np.concatenate(column) for column in zip(*runs, strict=True)]
-            yield rows(*together, found=np.unique(run_hashes(*together), return_index=True, return_counts=True)[1:])
+            yield from rows(*together, found=np.unique(run_hashes(*together), return_index=True, return_counts=True)[1:])
 
 
 def count_runs(docs: DataFrame, fields: list[np.ndarray], single: bool, least: int) -> DataFrame:

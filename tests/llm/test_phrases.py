@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,15 @@ def test_long_texts_are_counted_in_slices(spark, monkeypatch):
     assert found(spark.createDataFrame(rows, SCHEMA)) == brute_force(rows)
 
 
+def test_counts_are_handed_over_in_small_batches():
+    # many different words, made up for the test, so that words, pairs and triples each fill several batches
+    text = " ".join(f"w{i}" for i in range(100_000))
+    every_pair = [np.full(1 << phrases.FIELD_BITS - 6, ~np.uint64(0))]
+    batches = list(phrases.counted("en", [text], every_pair, True))
+    assert max(b.num_rows for b in batches) <= 1 << 15
+    assert sum(b.num_rows for b in batches) == 100_000 + 1 + 99_999 + 99_998
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "en"), (2, "", "en"), (3, "...", None), (4, "x", "en"), (None, "a b " * 20, "en"), (None, "a b " * 20, "en")]
     docs = spark.createDataFrame(rows, SCHEMA).withColumns({c: F.lit("?") for c in ("w1", "n", "word", "rank")})
