@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatreg.functions.sizing import broadcast_if_small
 from flatreg.llm.components import connected_components
 from flatreg.llm.words import MULTIPLIERS, gram_hashes, scattered, word_hashes
 from flatreg.session import checkpoint_root
@@ -36,6 +37,8 @@ SIMILAR = (3, 4)
 SMALL = 64
 #: Signatures sorted by one task, about.
 BUCKET_ROWS = 4_000_000
+#: Nodes sent to all tasks, at most, so that only their documents' texts are shuffled.
+SENT_NODES = 2_000_000
 #: How many of a node's earlier heaps are kept with it, to pass over pairs found there.
 EARLIER = 8
 
@@ -309,6 +312,16 @@ def open_pairs(heaps: DataFrame, nodes: DataFrame, components: DataFrame) -> Dat
     return each_heap(rows, both, cross, "a long, b long").distinct()
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame, sent_nodes: int = SENT_NODES) -> DataFrame:
+    """The distinct texts (node, text) of the documents in `wanted`, which has node and doc_id.
+
+    Few documents look near any other, so the rest are passed over where they are read.
+    """
+    wanted = wanted.select("doc_id", "node").checkpoint()
+    found = docs.join(broadcast_if_small(wanted, sent_nodes), "doc_id").select("doc_id", "node", "text", F.xxhash64("text").alias("h"))
+    return found.dropDuplicates(["doc_id", "node", "h"]).select("node", "text")
+
+
 def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document: doc_id, n_shingles and component_id.
 
@@ -328,9 +341,8 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     # a node that looks near any other is in one of these pairs, so no other texts are needed
     pairs = nearest_pairs(heaps, nodes).checkpoint()
-    wanted = nodes.join(pairs.select("a").union(pairs.select("b")).toDF("node").distinct(), "node").select("node", "doc_id")
-    found = docs.join(wanted, "doc_id").select("doc_id", "node", "text", F.xxhash64("text").alias("h"))
-    texts = found.dropDuplicates(["doc_id", "node", "h"]).select("node", "text").checkpoint()
+    wanted = nodes.join(pairs.select("a").union(pairs.select("b")).toDF("node").distinct(), "node")
+    texts = texts_of(docs, wanted).checkpoint()
     links = similar_pairs(pairs, texts).checkpoint()
     more = similar_pairs(open_pairs(heaps, nodes, connected_components(links)), texts)
     components = connected_components(links.union(more))

@@ -78,3 +78,13 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3), (300, 299), (299, 300)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)} | {299: 299, 300: 299}
+
+
+def test_only_wanted_texts_are_shuffled(spark, capsys):
+    docs = spark.createDataFrame([(i, f"text {i % 3}") for i in (*range(20), 4, 5)] + [(4, "another")], SCHEMA)
+    wanted = spark.createDataFrame([(4, 40), (5, 50)], "doc_id long, node long")
+    for sent, join in ((2, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+        texts = jaccard_join.texts_of(docs, wanted, sent)
+        texts.explain()
+        assert join in capsys.readouterr().out
+        assert sorted(map(tuple, texts.collect())) == [(40, "another"), (40, "text 1"), (50, "text 2")]
